@@ -50,27 +50,36 @@ def read_topic(spark: SparkSession, folder: str, topic: str = PROFILE_TOPIC) ->
     return topic_messages(read_table(spark, folder, "topic_messages"), topic)
 
 
+def _stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """A file stream over a landed dataset. A dataset that is a single file
+    is streamed as its folder filtered to that file name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.isFile(p):
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
+
+
 def stream_topic(spark: SparkSession, path: str, topic: str = PROFILE_TOPIC,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to one topic of a landed topic folder as a stream.
+    """Subscribe to one topic of a landed topic dataset as a stream.
 
-    The folder is read from its earliest file. Rows of other topics are
+    The dataset is read from its earliest file. Rows of other topics are
     filtered out, and missing offsets do not matter: positions are data, not
     a cursor. ``max_files_per_trigger`` bounds the size of a micro-batch.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).filter(F.col("topic") == F.lit(topic))
+    df = _stream_parquet(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
+    return df.filter(F.col("topic") == F.lit(topic))
 
 
 def stream_responses(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed API responses as a stream of ``response_id, fetched_at, body``."""
-    reader = spark.readStream.schema(RESPONSE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return _stream_parquet(spark, path, RESPONSE_SCHEMA, max_files_per_trigger)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str,
