@@ -84,3 +84,16 @@ def validate_profiles(fields: DataFrame) -> DataFrame:
     """
     return with_reject_reason(fields).select(
         "response_id", "fetched_at", "body", "user_id", "reject_reason", "missing_fields")
+
+
+def message_outcomes(decoded: DataFrame) -> DataFrame:
+    """Validation outcome of each decoded wire record under the profile rules.
+
+    An undecodable message is ``malformed_response``; otherwise the rules run
+    in their usual order on the decoded fields. ``valid`` when none applies.
+    """
+    from starload.functions import parse_registered
+    checked = with_reject_reason(decoded.withColumn("_malformed", F.col("corrupt"))
+                                 .withColumn("_registered_at", parse_registered(F.col("registered_date"))))
+    return checked.withColumn("outcome", F.coalesce("reject_reason", F.lit("valid"))).drop(
+        "_malformed", "_registered_at")

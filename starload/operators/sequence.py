@@ -74,10 +74,10 @@ def with_previous(df: DataFrame, group: list[str], order: list[str], values: lis
 
 def running_aggregate(df: DataFrame, group: list[str], order: list[str], value: Column, name: str,
                       how: str = "max", inclusive: bool = True, chunks: int | None = None) -> DataFrame:
-    """Add column ``name``: the running ``max`` or ``sum`` of ``value`` over the
-    group's rows up to this one (``inclusive``) or strictly before it.
-    A group's first row gets null when the frame is empty."""
-    agg = {"max": F.max, "sum": F.sum}[how]
+    """Add column ``name``: the running ``max``, ``min`` or ``sum`` of ``value``
+    over the group's rows up to this one (``inclusive``) or strictly before
+    it. A group's first row gets null when the frame is empty."""
+    agg = {"max": F.max, "min": F.min, "sum": F.sum}[how]
     base = chunked(df.withColumn("_value", value), group, order, chunks)
     end = Window.currentRow if inclusive else -1
     w = _in_chunk(group, order).rowsBetween(Window.unboundedPreceding, end)
@@ -91,6 +91,8 @@ def running_aggregate(df: DataFrame, group: list[str], order: list[str], value:
     joined = rows.join(carry, [*group, CHUNK], "left")
     if how == "max":
         combined = F.greatest(F.col("_local"), F.col("_carry"))
+    elif how == "min":
+        combined = F.least(F.col("_local"), F.col("_carry"))
     else:
         combined = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
             F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
