@@ -293,3 +293,35 @@ def star_projection_rows(spark: SparkSession, folder: str) -> dict[str, DataFram
     rows = decoded(spark, folder)
     return {t.name: star.project(rows, t) for t in REPORT_ORDER}
 
+
+
+# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# stating the position audits' results; tests compare the jobs with it.
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", count(*)::BIGINT AS rows, count(DISTINCT "offset")::BIGINT AS messages,
+       (count(*) - count(DISTINCT "offset"))::BIGINT AS relanded,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS missing,
+       timezone('UTC', min("timestamp")) AS first_ts, timezone('UTC', max("timestamp")) AS last_ts,
+       count(DISTINCT CASE WHEN value IS NULL THEN "offset" END)::BIGINT AS null_values
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, ("offset" - prev - 1)::BIGINT AS missing
+FROM (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages))
+WHERE "offset" - prev > 1
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", timezone('UTC', ts) AS "timestamp", timezone('UTC', prior_max) AS prior_max,
+       CAST(floor((epoch_us(prior_max) - epoch_us(ts)) / 1000000.0) AS BIGINT) AS late_seconds
+FROM (SELECT topic, "partition", "offset", ts,
+             max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM topic_messages))
+WHERE epoch_us(prior_max) - epoch_us(ts) > 3600000000
+"""

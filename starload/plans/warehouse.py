@@ -203,3 +203,149 @@ def dimension_sharing(spark: SparkSession, folder: str) -> DataFrame:
     ])).alias("p")).select("p.*").filter(F.col("ref_key").isNotNull())
     return (pairs.groupBy("reference", "ref_key").agg(F.count(F.lit(1)).alias("users"))
             .filter(F.col("users") >= 2))
+
+
+# Reference SQL (DuckDB, over the stored tables as views of the same names)
+# stating each report's result; tests compare the jobs with it.
+
+NATIONALITY_GENDER_COUNTS_SQL = """
+SELECT nationality, gender, count(*)::BIGINT AS users
+FROM dw_user GROUP BY nationality, gender
+"""
+
+AGE_BAND_COUNTS_SQL = """
+SELECT CAST(floor(d.age / 10.0) * 10 AS INTEGER) AS band, count(*)::BIGINT AS users,
+       min(d.age)::INTEGER AS min_age, max(d.age)::INTEGER AS max_age
+FROM dw_user u LEFT JOIN dw_date_of_birth d ON u.dob_id = d.dob_id
+GROUP BY 1
+"""
+
+REGISTRATION_COHORTS_SQL = """
+SELECT CAST(year(r.registered_date) AS INTEGER) AS cohort, count(*)::BIGINT AS users,
+       min(r.years_since_registration)::INTEGER AS min_tenure,
+       max(r.years_since_registration)::INTEGER AS max_tenure
+FROM dw_user u LEFT JOIN dw_register r ON u.registered_id = r.registered_id
+GROUP BY 1
+"""
+
+DANGLING_REFERENCES_SQL = """
+SELECT user_id, 'dob' AS reference, dob_id AS ref_key FROM dw_user
+ WHERE dob_id IS NOT NULL AND dob_id NOT IN (SELECT dob_id FROM dw_date_of_birth)
+UNION ALL
+SELECT user_id, 'registered', registered_id FROM dw_user
+ WHERE registered_id IS NOT NULL AND registered_id NOT IN (SELECT registered_id FROM dw_register)
+UNION ALL
+SELECT user_id, 'location', location_id FROM dw_user
+ WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM dw_location)
+UNION ALL
+SELECT user_id, 'login', login_id FROM dw_user
+ WHERE login_id IS NOT NULL AND login_id NOT IN (SELECT login_id FROM dw_login)
+UNION ALL
+SELECT user_id, 'contact', contact_id FROM dw_user
+ WHERE contact_id IS NOT NULL AND contact_id NOT IN (SELECT contact_id FROM dw_contact)
+"""
+
+ORPHAN_DIMENSION_ROWS_SQL = """
+SELECT 'location' AS table_name, location_id AS key FROM dw_location
+ WHERE location_id NOT IN (SELECT location_id FROM dw_user WHERE location_id IS NOT NULL)
+UNION ALL
+SELECT 'contact', contact_id FROM dw_contact
+ WHERE contact_id NOT IN (SELECT contact_id FROM dw_user WHERE contact_id IS NOT NULL)
+UNION ALL
+SELECT 'login', login_id FROM dw_login
+ WHERE login_id NOT IN (SELECT login_id FROM dw_user WHERE login_id IS NOT NULL)
+UNION ALL
+SELECT 'register', registered_id FROM dw_register
+ WHERE registered_id NOT IN (SELECT registered_id FROM dw_user WHERE registered_id IS NOT NULL)
+UNION ALL
+SELECT 'date_of_birth', dob_id FROM dw_date_of_birth
+ WHERE dob_id NOT IN (SELECT dob_id FROM dw_user WHERE dob_id IS NOT NULL)
+"""
+
+DIMENSION_SHARING_SQL = """
+SELECT reference, ref_key, count(*)::BIGINT AS users FROM (
+  SELECT 'dob' AS reference, dob_id AS ref_key FROM dw_user
+  UNION ALL SELECT 'registered', registered_id FROM dw_user
+  UNION ALL SELECT 'location', location_id FROM dw_user
+  UNION ALL SELECT 'contact', contact_id FROM dw_user
+) WHERE ref_key IS NOT NULL GROUP BY reference, ref_key HAVING count(*) >= 2
+"""
+
+REBUILD_PROFILES_SQL = """
+SELECT u.user_id, u.dob_id, u.registered_id, u.location_id, u.login_id, u.contact_id, u.gender, u.nationality,
+       l.street, l.city, l.state, l.country, l.postcode, l.coordinates_latitude, l.coordinates_longitude,
+       c.phone, c.cell, c.email, g.username, g.password, g.salt, g.md5, g.sha1, g.sha256,
+       r.registered_date, r.years_since_registration, d.dob, d.age
+FROM dw_user u
+LEFT JOIN dw_location l ON u.location_id = l.location_id
+LEFT JOIN dw_contact c ON u.contact_id = c.contact_id
+LEFT JOIN dw_login g ON u.login_id = g.login_id
+LEFT JOIN dw_register r ON u.registered_id = r.registered_id
+LEFT JOIN dw_date_of_birth d ON u.dob_id = d.dob_id
+"""
+
+AGE_DOB_MISMATCH_SQL = """
+SELECT user_id, dob, age, computed_age FROM (
+  SELECT u.user_id, d.dob, d.age,
+         CAST(2026 - year(d.dob) - CASE WHEN month(d.dob) > 6 OR (month(d.dob) = 6 AND day(d.dob) > 1)
+                                        THEN 1 ELSE 0 END AS INTEGER) AS computed_age
+  FROM dw_user u JOIN dw_date_of_birth d ON u.dob_id = d.dob_id
+  WHERE d.dob IS NOT NULL AND d.age IS NOT NULL
+) WHERE abs(age - computed_age) > 1
+"""
+
+REFRESH_TENURE_SQL = """
+SELECT registered_id, registered_date,
+       CAST(CASE WHEN registered_date IS NULL THEN years_since_registration
+                 ELSE 2026 - year(registered_date) END AS INTEGER) AS years_since_registration
+FROM dw_register
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = r"""
+SELECT lower(regexp_replace(regexp_extract(email, '@([^@]*)$', 1), '^\s+|\s+$', '', 'g')) AS domain,
+       count(*)::BIGINT AS contacts
+FROM dw_contact WHERE contains(email, '@') GROUP BY 1
+"""
+
+_NUMBER_SQL = (r"CASE WHEN regexp_full_match(regexp_replace({c}, '^\s+|\s+$', '', 'g'), "
+               r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+               r"THEN CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS DOUBLE) END")
+
+_PLACED_SQL = f"""
+  SELECT *, lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND lat IS NOT NULL AND lon IS NOT NULL AS ok
+  FROM (SELECT *, {_NUMBER_SQL.format(c="coordinates_latitude")} AS lat,
+                  {_NUMBER_SQL.format(c="coordinates_longitude")} AS lon FROM dw_location)
+"""
+
+COUNTRY_COORDINATE_BOUNDS_SQL = f"""
+SELECT country, count(*)::BIGINT AS locations, count(*) FILTER (WHERE ok)::BIGINT AS placed,
+       min(lat) FILTER (WHERE ok) AS min_lat, max(lat) FILTER (WHERE ok) AS max_lat,
+       min(lon) FILTER (WHERE ok) AS min_lon, max(lon) FILTER (WHERE ok) AS max_lon
+FROM ({_PLACED_SQL}) GROUP BY country
+"""
+
+GEO_GRID_DENSITY_SQL = f"""
+SELECT CAST(floor(p.lat / 10) * 10 AS INTEGER) AS cell_lat, CAST(floor(p.lon / 10) * 10 AS INTEGER) AS cell_lon,
+       count(*)::BIGINT AS users
+FROM dw_user u JOIN ({_PLACED_SQL}) p ON u.location_id = p.location_id
+WHERE p.ok GROUP BY 1, 2
+"""
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for t in REPORT_ORDER:
+        for c in t.columns:
+            text = c.kind == "string"
+            value = f'"{c.name}"' if text else f'CAST("{c.name}" AS VARCHAR)'
+            parts.append(
+                f"SELECT '{t.name}' AS table_name, '{c.name}' AS column_name, count(*)::BIGINT AS rows, "
+                f"(count(*) - count({value}))::BIGINT AS nulls, count(DISTINCT {value})::BIGINT AS distinct_values, "
+                + (f"count(*) FILTER (WHERE {value} = '')::BIGINT AS empty, "
+                   f"min(length({value}))::INTEGER AS min_length, max(length({value}))::INTEGER AS max_length "
+                   if text else "0::BIGINT AS empty, NULL::INTEGER AS min_length, NULL::INTEGER AS max_length ")
+                + f"FROM {t.stored_name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+STORED_COLUMN_PROFILE_SQL = _column_profile_sql()
