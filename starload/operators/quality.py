@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starload.functions import in_range, number_value
+from starload.operators.fence import fence
 from starload.schemas import REQUIRED_FIELDS
 
 # Reject reasons in rule order; the first that applies wins.
@@ -58,21 +59,35 @@ def with_reject_reason(flat: DataFrame) -> DataFrame:
     """Add ``reject_reason`` (null when valid) and ``missing_fields`` (the null
     field names when the reason is ``missing_field``, else empty).
 
-    ``flat`` is the output of ``flatten_profiles``: it carries the helper
-    columns ``_malformed`` and ``_registered_at``.
+    ``flat`` is the output of ``profile_fields``: it carries the helper
+    columns ``_malformed`` and ``_registered_at``. The null-field list and
+    the parsed coordinates are computed once, behind a fence, and the rule
+    chain reads them; a later filter on the reason cannot pull the chain
+    back into the scan.
     """
-    missing = missing_fields()
-    coords = coordinate_result(F.col("coordinates_latitude"), F.col("coordinates_longitude"))
+    parts = fence(flat.select(
+        "*",
+        missing_fields().alias("_missing"),
+        number_value("coordinates_latitude").alias("_lat"),
+        number_value("coordinates_longitude").alias("_lon"),
+    ))
+    lat, lon = F.col("_lat"), F.col("_lon")
+    coords = (F.when(lat.isNull(), F.lit("bad_coordinates"))
+              .when(~in_range(lat, 90.0), F.lit("invalid_coordinates"))
+              .when(lon.isNull(), F.lit("bad_coordinates"))
+              .when(~in_range(lon, 180.0), F.lit("invalid_coordinates")))
     reason = (F.when(F.col("_malformed"), F.lit("malformed_response"))
               .when(F.col("_registered_at").isNull(), F.lit("bad_registered_date"))
-              .when(F.size(missing) > 0, F.lit("missing_field"))
+              .when(F.size("_missing") > 0, F.lit("missing_field"))
               .when(F.col("age") < 0, F.lit("invalid_age"))
-              .when(coords != "ok", coords)
+              .when(coords.isNotNull(), coords)
               .when(~F.col("email").contains("@"), F.lit("invalid_email")))
-    return (flat.withColumn("reject_reason", reason)
+    checked = fence(parts.withColumn("reject_reason", reason))
+    return (checked
             .withColumn("missing_fields",
-                        F.when(F.col("reject_reason") == "missing_field", missing)
-                        .otherwise(F.array().cast("array<string>"))))
+                        F.when(F.col("reject_reason") == "missing_field", F.col("_missing"))
+                        .otherwise(F.array().cast("array<string>")))
+            .drop("_missing", "_lat", "_lon"))
 
 
 def validate_profiles(fields: DataFrame) -> DataFrame:
