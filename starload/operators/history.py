@@ -134,3 +134,27 @@ def first_appearance_after(responses: DataFrame, messages: DataFrame) -> DataFra
     return (scanned.filter(F.col("_kind") == 1)
             .select("response_id", "user_id", "fetched_at", "first_message",
                     whole_seconds_between(F.col("fetched_at"), F.col("first_message")).alias("latency_seconds")))
+
+
+def merge_history(table_path: str, archive: DataFrame, batch: DataFrame, batch_id: int) -> bool:
+    """Merge one batch of decoded messages into a version history table.
+
+    ``archive`` holds every decoded message merged so far, this batch
+    included, each position once. The versions of the users in ``batch`` are
+    recomputed from their archived messages, so a late message that lands
+    inside an old version splits it and the versions after it are closed
+    and reopened correctly; the rows are written as batch ``batch_id`` of the
+    history log (a batch is written at most once). Users the batch does not
+    touch keep their rows. Read the table with ``read_history``.
+    """
+    users = sound_messages(batch).select("user_id").distinct()
+    touched = archive.join(users, "user_id", "left_semi")
+    return write_batch(profile_versions(touched), table_path, batch_id)
+
+
+def read_history(spark, table_path: str) -> DataFrame:
+    """Current version history: for each user, the rows of the newest batch
+    that rewrote it."""
+    log = spark.read.parquet(table_path)
+    newest = log.groupBy("user_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return log.join(newest, ["user_id", BATCH_COLUMN]).drop(BATCH_COLUMN)

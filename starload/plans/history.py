@@ -19,9 +19,13 @@ def latest_profile_upsert(spark: SparkSession, folder: str, table: str | None =
     return history.read_latest(spark, table)
 
 
-def profile_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Dated versions of each user's tracked attributes."""
-    return history.profile_versions(decoded(spark, folder))
+def profile_history_scd2(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Dated versions of each user's tracked attributes, maintained by
+    merging the topic into a history table (one merge, batch 0)."""
+    table = table or f"{new_run_dir(spark, 'profile-history')}/history"
+    messages = decoded(spark, folder)
+    history.merge_history(table, messages, messages, 0)
+    return history.read_history(spark, table)
 
 
 def profile_refetch_changes(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:

@@ -8,6 +8,8 @@ responses into an empty warehouse and writes all its outputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -76,13 +78,14 @@ def responses_to_warehouse(spark: SparkSession, folder: str, as_of_year: int = r
          .select("response_id", "fetched_at", "reject_reason", "missing_fields", "body")
          .write.mode("errorifexists").parquet(f"{root}/rejected_responses"))
         valid = checked.filter(F.col("reject_reason").isNull())
+        table_rejects = []
         for table in STAR_TABLES[1:] + STAR_TABLES[:1]:
             projected = star.project(valid, table, order=("response_id",))
             rejects, added, _ = star.plan_load(projected, empty_table(spark, table), table, order=("response_id",))
-            (rejects.select(F.lit(table.name).alias("table_name"), "reason", "response_id",
-                            F.to_json(F.struct(*table.column_names)).alias("row"))
-             .write.mode("append").parquet(f"{root}/table_rejects"))
+            table_rejects.append(rejects.select(F.lit(table.name).alias("table_name"), "reason", "response_id",
+                                                F.to_json(F.struct(*table.column_names)).alias("row")))
             added.write.mode("errorifexists").parquet(f"{root}/{table.name}")
+        reduce(DataFrame.unionByName, table_rejects).write.mode("errorifexists").parquet(f"{root}/table_rejects")
     finally:
         checked.unpersist()
     return spark.read.parquet(f"{root}/user").select(*USER.column_names)

@@ -151,13 +151,15 @@ def _record_failure(decoded: DataFrame, wh: Warehouse, t: StarTable, tag: int, e
     write_batch(rows, wh.failures(t), tag)
 
 
-def load_batch(batch: DataFrame, batch_id: int, wh: Warehouse, epoch: int) -> None:
-    """Load one micro-batch of topic rows into the warehouse."""
+def load_batch(batch: DataFrame, batch_id: int, wh: Warehouse, epoch: int,
+               tables: tuple[StarTable, ...] = DIMENSIONS + (USER,)) -> None:
+    """Load one micro-batch of topic rows into the warehouse tables, in the
+    given order (dimensions before ``user`` by default)."""
     spark = batch.sparkSession
     tag = epoch * EPOCH_SPAN + batch_id
     decoded = _archive_new(batch, wh, tag).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for t in DIMENSIONS + (USER,):
+        for t in tables:
             if batch_committed(spark, wh.outcomes(t), tag) or batch_committed(spark, wh.failures(t), tag):
                 continue
             try:
@@ -170,11 +172,12 @@ def load_batch(batch: DataFrame, batch_id: int, wh: Warehouse, epoch: int) -> No
 
 
 def run_load(spark: SparkSession, topic_path: str, wh: Warehouse, checkpoint: str,
-             max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> None:
+             max_files_per_trigger: int | None = None, stop_after_batches: int | None = None,
+             tables: tuple[StarTable, ...] = DIMENSIONS + (USER,)) -> None:
     """Run the topic load once over everything available, from a checkpoint."""
     epoch = checkpoint_epoch(spark, wh, checkpoint)
     source = stream_topic(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
-    writer = source.writeStream.foreachBatch(lambda df, b: load_batch(df, b, wh, epoch))
+    writer = source.writeStream.foreachBatch(lambda df, b: load_batch(df, b, wh, epoch, tables))
     run_available(writer, checkpoint, stop_after_batches=stop_after_batches)
 
 
@@ -271,3 +274,49 @@ def sink_failure_isolation(spark: SparkSession, folder: str, root: str | None =
             .select("table_name",
                     F.when(F.col("failed_rows") > 0, F.lit("failed")).otherwise(F.lit("written")).alias("status"),
                     "input_rows", "added", F.coalesce("failed_rows", F.lit(0)).alias("failed_rows"), "error"))
+
+
+def stream_fan_out(spark: SparkSession, folder: str, root: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """All six tables loaded from one decoded stream; rows and distinct keys
+    per table at the end."""
+    root = root or new_run_dir(spark, "fan-out")
+    wh = _seeded_warehouse(spark, folder, root)
+    run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint", max_files_per_trigger)
+    return warehouse_state(spark, wh)
+
+
+def stream_append(spark: SparkSession, folder: str, table: str = "user", root: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table loaded from the topic stream, each micro-batch appended with
+    its new keys; returns the table's final rows."""
+    root = root or new_run_dir(spark, f"stream-{table}")
+    target = next(t for t in STAR_TABLES if t.name == table)
+    wh = Warehouse(f"{root}/warehouse")
+    create_warehouse(spark, wh, {target.name: read_stored(spark, folder, target)})
+    run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint", max_files_per_trigger,
+             tables=(target,))
+    return wh.read(spark, target)
+
+
+def warehouse_create(spark: SparkSession, folder: str, root: str | None = None,
+                     database: str | None = None) -> DataFrame:
+    """Create the warehouse database and its six tables if absent, seeded
+    with the stored tables, and list what the catalog holds: per table its
+    declared columns and its rows."""
+    import uuid
+    root = root or new_run_dir(spark, "warehouse")
+    database = database or f"starload_{uuid.uuid4().hex[:12]}"
+    wh = _seeded_warehouse(spark, folder, root)
+    create_warehouse(spark, wh, database=database)
+    parts = []
+    for t in REPORT_ORDER:
+        spark.sql(f"ALTER TABLE `{database}`.`{t.name}` RECOVER PARTITIONS")
+        columns = ", ".join(f"{c.name} {c.ddl_type}" for c in t.columns)
+        parts.append(spark.table(f"`{database}`.`{t.name}`").agg(
+            F.lit(t.name).alias("table_name"), F.lit(columns).alias("columns"),
+            F.count(F.lit(1)).alias("rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -24,6 +24,7 @@ def landed(spark, sf0001, tmp_path):
     rows = [(p, o, 60 * o + p, wire(f"u{o % 7}", city=f"c{o}")) for p in range(3) for o in range(40)]
     rows += [(0, 5, 300, wire("u5", city="c5"))]                      # re-landed copy
     rows += [(1, 40, -7200, wire("late", city="old"))]                # late message
+    rows += [(1, 41, -50, wire("u3", city="early"))]                  # late message of a known user
     rows += [(0, 99, 10, wire("other"), "profiles_created_test")]     # other topic
     rows += [(2, 40 + i, 3000 + i, wire("hot", city=f"h{i % 3}")) for i in range(60)]
     df = topic_df(spark, rows)
@@ -109,3 +110,16 @@ def test_responses_to_topic_publishes_once(spark, tmp_path):
     assert _set(decoded, list(WIRE_FIELDS)) == _set(first, list(WIRE_FIELDS))
     rejects = spark.read.parquet(os.path.join(root, "rejects"))
     assert sorted(r["reject_reason"] for r in rejects.collect()) == ["invalid_email", "malformed_response"]
+
+
+def test_history_merge_in_batches_equals_one_pass(spark, landed, tmp_path):
+    msgs = topic_jobs.decoded(spark, landed).checkpoint(eager=True)
+    first = msgs.filter(F.col("offset") < 20)
+    table = str(tmp_path / "history")
+    history.merge_history(table, first, first, 0)
+    history.merge_history(table, msgs, msgs.filter(F.col("offset") >= 20), 1)
+    history.merge_history(table, msgs, msgs.filter(F.col("offset") >= 20), 1)   # replay: no change
+    merged = history.read_history(spark, table)
+    once = history.profile_versions(msgs)
+    cols = ["user_id", "version", "valid_from", "valid_to", "is_current", "city"]
+    assert _set(merged, cols) == _set(once, cols)
