@@ -128,16 +128,19 @@ def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_message_users(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The ``k`` users with most messages, ties by user_id, with their share."""
+    """The ``k`` users with most messages, ties by user_id, with their share.
+
+    Per-user counts combine on the map side; the top ``k`` are taken per
+    partition and merged; the total is a scalar subquery over the same
+    per-user counts, so no join is needed.
+    """
     counted = decoded(spark, folder).filter(F.col("user_id").isNotNull())
     per_user = counted.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
+    total = per_user.agg(F.sum("messages")).scalar()
     top = per_user.orderBy(F.desc("messages"), F.asc("user_id")).limit(k)
-    total = counted.agg(F.count(F.lit(1)).alias("_total"))
-    ranked = (top.withColumn("_one", F.lit(1))
-              .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-              .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("user_id")))))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("user_id"))))
     return ranked.select(F.col("rank").cast("int"), "user_id", "messages",
-                         (F.col("messages") / F.col("_total")).alias("share"))
+                         (F.col("messages") / total).alias("share"))
 
 
 def shared_contacts(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,51 +280,9 @@ def approx_frequent_phones(spark: SparkSession, folder: str, support: float = 0.
 
     Counts are exact: a grouped count with a map-side combine already keeps
     only one partial row per phone and map task, so no sketch is needed to
-    bound the error.
+    bound the error. The total is a scalar subquery over the same counts.
     """
     rows = decoded(spark, folder).filter(F.col("phone").isNotNull())
     per_phone = rows.groupBy("phone").agg(F.count(F.lit(1)).alias("messages_estimate"))
-    total = rows.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    return (per_phone.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total), "_one")
-            .filter(F.col("messages_estimate") >= F.col("_n") * F.lit(support))
-            .select("phone", "messages_estimate"))
-
-
-def star_projection_rows(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Projected rows of each star table (exposed for reports and tests)."""
-    rows = decoded(spark, folder)
-    return {t.name: star.project(rows, t) for t in REPORT_ORDER}
-
-
-
-# Reference SQL (DuckDB, over the landed tables as views of the same names)
-# stating the position audits' results; tests compare the jobs with it.
-
-PARTITION_OFFSET_SUMMARY_SQL = """
-SELECT topic, "partition", count(*)::BIGINT AS rows, count(DISTINCT "offset")::BIGINT AS messages,
-       (count(*) - count(DISTINCT "offset"))::BIGINT AS relanded,
-       min("offset") AS min_offset, max("offset") AS max_offset,
-       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS missing,
-       timezone('UTC', min("timestamp")) AS first_ts, timezone('UTC', max("timestamp")) AS last_ts,
-       count(DISTINCT CASE WHEN value IS NULL THEN "offset" END)::BIGINT AS null_values
-FROM topic_messages GROUP BY topic, "partition"
-"""
-
-OFFSET_GAPS_SQL = """
-SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, ("offset" - prev - 1)::BIGINT AS missing
-FROM (SELECT topic, "partition", "offset",
-             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
-      FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages))
-WHERE "offset" - prev > 1
-"""
-
-LATE_MESSAGES_SQL = """
-SELECT topic, "partition", "offset", timezone('UTC', ts) AS "timestamp", timezone('UTC', prior_max) AS prior_max,
-       CAST(floor((epoch_us(prior_max) - epoch_us(ts)) / 1000000.0) AS BIGINT) AS late_seconds
-FROM (SELECT topic, "partition", "offset", ts,
-             max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
-      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM topic_messages))
-WHERE epoch_us(prior_max) - epoch_us(ts) > 3600000000
-"""
+    total = per_phone.agg(F.sum("messages_estimate")).scalar()
+    return per_phone.filter(F.col("messages_estimate") >= total * F.lit(support))
