@@ -23,8 +23,15 @@ from starload.session import new_run_dir
 from starload.sources.landed import read_stored
 
 
-def _load(spark: SparkSession, folder: str, table: StarTable) -> DataFrame:
-    return star.load_table(decoded(spark, folder), read_stored(spark, folder, table), table)
+def _load(spark: SparkSession, folder: str, table: StarTable, root: str | None = None) -> DataFrame:
+    """Load the profile topic into a copy of the stored table as one batch:
+    new keys are appended, rows not stored go to the table's rejects with
+    their reason. Returns the table after the load."""
+    from starload.streaming.warehouse_load import Warehouse, create_warehouse, load_table_batch
+    wh = Warehouse(f"{root or new_run_dir(spark, f'load-{table.name}')}/warehouse")
+    create_warehouse(spark, wh, {table.name: read_stored(spark, folder, table)}, tables=(table,))
+    load_table_batch(decoded(spark, folder), wh, table, 0)
+    return wh.read(spark, table)
 
 
 def load_user(spark: SparkSession, folder: str) -> DataFrame:

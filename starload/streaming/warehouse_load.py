@@ -83,13 +83,13 @@ def _ddl(t: StarTable) -> str:
 
 
 def create_warehouse(spark: SparkSession, wh: Warehouse, stored: dict[str, DataFrame] | None = None,
-                     database: str | None = None) -> None:
+                     database: str | None = None, tables: tuple[StarTable, ...] = STAR_TABLES) -> None:
     """Create the six tables if absent, seeded with ``stored`` rows.
 
     With ``database``, the database and the tables are also declared in the
     Spark catalog (declared widths as ``VARCHAR``), over the same folders.
     """
-    for t in STAR_TABLES:
+    for t in tables:
         if not batch_committed(spark, wh.table(t), SEED_BATCH):
             seed = stored.get(t.name) if stored else None
             if seed is None:
@@ -97,7 +97,7 @@ def create_warehouse(spark: SparkSession, wh: Warehouse, stored: dict[str, DataF
             write_batch(seed.select(*t.column_names), wh.table(t), SEED_BATCH)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        for t in STAR_TABLES:
+        for t in tables:
             cols = ", ".join(f"`{c.name}` {c.ddl_type}" for c in t.columns)
             spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.name}` ({cols}, {BATCH_COLUMN} BIGINT) "
                       f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{wh.table(t)}'")
@@ -128,7 +128,10 @@ def _archive_new(batch: DataFrame, wh: Warehouse, tag: int) -> DataFrame:
     return spark.read.parquet(batch_path(wh.archive, tag))
 
 
-def _load_table(decoded: DataFrame, wh: Warehouse, t: StarTable, tag: int) -> None:
+def load_table_batch(decoded: DataFrame, wh: Warehouse, t: StarTable, tag: int) -> None:
+    """Load decoded messages into one warehouse table as batch ``tag``:
+    write the rejected rows with their reason, append the new keys, then the
+    outcome counts (which mark the table done for this batch)."""
     spark = decoded.sparkSession
     projected = star.project(decoded, t)
     stored = read_batches(spark, wh.table(t), schema=_ddl(t), before=tag)
@@ -163,7 +166,7 @@ def load_batch(batch: DataFrame, batch_id: int, wh: Warehouse, epoch: int,
             if batch_committed(spark, wh.outcomes(t), tag) or batch_committed(spark, wh.failures(t), tag):
                 continue
             try:
-                _load_table(decoded, wh, t, tag)
+                load_table_batch(decoded, wh, t, tag)
             except Exception as error:  # a failed table must not stop the others
                 log.error("write to table %s failed in batch %s: %s", t.name, tag, type(error).__name__)
                 _record_failure(decoded, wh, t, tag, error)
@@ -198,18 +201,26 @@ def outcome_totals(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
-def _seeded_warehouse(spark: SparkSession, folder: str, root: str) -> Warehouse:
+def _seeded_warehouse(spark: SparkSession, folder: str, root: str, database: str | None = None) -> Warehouse:
+    """A warehouse under ``root`` seeded with copies of the stored tables."""
     wh = Warehouse(f"{root}/warehouse")
-    create_warehouse(spark, wh, {t.name: read_stored(spark, folder, t) for t in STAR_TABLES})
+    create_warehouse(spark, wh, {t.name: read_stored(spark, folder, t) for t in STAR_TABLES}, database=database)
     return wh
 
 
+def run_database(root: str) -> str:
+    """Catalog database name of the warehouse under ``root`` (stable per root,
+    so a restart finds the same database)."""
+    import hashlib
+    return "starload_" + hashlib.md5(root.encode("utf-8")).hexdigest()[:12]
+
+
 def topic_to_warehouse(spark: SparkSession, folder: str, root: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landed topic into a warehouse seeded with the stored tables
     and return the outcome counts per table."""
     root = root or new_run_dir(spark, "topic-to-warehouse")
-    wh = _seeded_warehouse(spark, folder, root)
+    wh = _seeded_warehouse(spark, folder, root, database=run_database(root))
     run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint", max_files_per_trigger)
     return outcome_totals(spark, wh)
 
@@ -293,7 +304,7 @@ def stream_append(spark: SparkSession, folder: str, table: str = "user", root: s
     root = root or new_run_dir(spark, f"stream-{table}")
     target = next(t for t in STAR_TABLES if t.name == table)
     wh = Warehouse(f"{root}/warehouse")
-    create_warehouse(spark, wh, {target.name: read_stored(spark, folder, target)})
+    create_warehouse(spark, wh, {target.name: read_stored(spark, folder, target)}, tables=(target,))
     run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint", max_files_per_trigger,
              tables=(target,))
     return wh.read(spark, target)
