@@ -229,3 +229,25 @@ def narrow_to_date_step(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("partition", "offset", "registered_id",
                        parse_stored_date("registered_date").alias("registered_date"),
                        "dob_id", parse_stored_date("dob").alias("dob"))
+
+
+def load_rejects_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Every projected topic row that no table will store, per table with its
+    reason (``too_wide`` or ``null_key``) and the row as JSON."""
+    rows = decoded(spark, folder)
+    parts = []
+    for t in REPORT_ORDER:
+        status = star.constraint_status(t)
+        parts.append(star.project(rows, t).withColumn("reason", status).filter(F.col("reason").isNotNull())
+                     .select(F.lit(t.name).alias("table_name"), "reason", "partition", "offset",
+                             F.to_json(F.struct(*t.column_names)).alias("row")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def message_outcome_counts_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages per validation outcome when the profile rules are
+    applied again on the consumer side (``malformed_response`` for
+    undecodable messages)."""
+    from starload.operators.quality import message_outcomes
+    return (message_outcomes(decoded(spark, folder)).groupBy("outcome")
+            .agg(F.count(F.lit(1)).alias("messages")))
