@@ -174,12 +174,17 @@ def load_batch(batch: DataFrame, batch_id: int, wh: Warehouse, epoch: int,
         decoded.unpersist()
 
 
-def run_load(spark: SparkSession, topic_path: str, wh: Warehouse, checkpoint: str,
+def run_load(spark: SparkSession, topic_path: str | None, wh: Warehouse, checkpoint: str,
              max_files_per_trigger: int | None = None, stop_after_batches: int | None = None,
-             tables: tuple[StarTable, ...] = DIMENSIONS + (USER,)) -> None:
-    """Run the topic load once over everything available, from a checkpoint."""
+             tables: tuple[StarTable, ...] = DIMENSIONS + (USER,), source: DataFrame | None = None) -> None:
+    """Run the topic load once over everything available, from a checkpoint.
+
+    The topic is the landed folder at ``topic_path``, or any streaming
+    ``source`` with Kafka's columns (for example ``kafka_topic_stream``).
+    """
     epoch = checkpoint_epoch(spark, wh, checkpoint)
-    source = stream_topic(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
+    if source is None:
+        source = stream_topic(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
     writer = source.writeStream.foreachBatch(lambda df, b: load_batch(df, b, wh, epoch, tables))
     run_available(writer, checkpoint, stop_after_batches=stop_after_batches)
 
