@@ -10,7 +10,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from starload.plans import analytics, history, responses, topic
+from starload.plans import analytics, history, loads, responses, topic
 from starload.schemas import WIRE_FIELDS
 from tests.test_brute_force import _strict_json, reference_decode, reference_outcome
 
@@ -291,3 +291,63 @@ def test_daily_outcomes(spark, folder):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12
+
+
+def _stored_rows(folder, name):
+    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+
+
+def test_load_user_rows_and_jdbc_append(spark, folder, messages):
+    from starload.schemas import USER
+    rows = {r["user_id"]: tuple(r[c] for c in USER.column_names) for r in _stored_rows(folder, "dw_user")}
+    stored = set(rows)
+    for m in messages:
+        row = tuple(m[c] for c in USER.column_names)
+        if any(row[i] is not None and len(row[i]) > c.width for i, c in enumerate(USER.columns)):
+            continue
+        if m["user_id"] is None or m["user_id"] in stored or m["user_id"] in rows:
+            continue
+        rows[m["user_id"]] = row
+    got = {r["user_id"]: tuple(r[c] for c in USER.column_names) for r in loads.load_user(spark, folder).collect()}
+    assert got == rows
+    via_jdbc = {r["user_id"]: tuple(r[c] for c in USER.column_names) for r in analytics.jdbc_append(spark, folder).collect()}
+    assert via_jdbc == rows
+
+
+def test_responses_to_warehouse_users(spark, folder):
+    from starload.schemas import USER
+    table = {r["response_id"]: r for r in pq.read_table(os.path.join(folder, "api_responses.parquet")).to_pylist()}
+    want = {}
+    for rid in sorted(table):
+        reason, _, flat = reference_outcome(table[rid]["body"])
+        if reason is not None:
+            continue
+        row = tuple(flat[c] for c in USER.column_names)
+        if any(row[i] is not None and len(row[i]) > c.width for i, c in enumerate(USER.columns)):
+            continue
+        want.setdefault(flat["user_id"], row)
+    got = {r["user_id"]: tuple(r[c] for c in USER.column_names)
+           for r in loads.responses_to_warehouse(spark, folder).collect()}
+    assert got == want
+
+
+def test_streams_on_landed_topic(spark, folder, messages):
+    from pyspark.sql import functions as F
+    from starload.streaming import topic_streams
+    stored = {r["user_id"] for r in _stored_rows(folder, "dw_user")}
+    want_new = {m["user_id"] for m in messages if m["user_id"] is not None and m["user_id"] not in stored}
+    got_new = {r["user_id"] for r in topic_streams.stream_new_users(spark, folder).collect()}
+    assert got_new == want_new
+    windows = defaultdict(lambda: [0, set(), 0])
+    for m in messages:
+        ts = m["timestamp"]
+        start = ts.replace(minute=ts.minute - ts.minute % 5, second=0, microsecond=0)
+        w = windows[start]
+        w[0] += 1
+        if m["user_id"] is not None:
+            w[1].add(m["user_id"])
+        w[2] += int(bool(m["corrupt"]))
+    want = {k: (v[0], len(v[1]), v[2]) for k, v in windows.items()}
+    got = {r["window_start"]: (r["messages"], r["users"], r["corrupt"])
+           for r in topic_streams.stream_window_counts(spark, folder).collect()}
+    assert got == want
