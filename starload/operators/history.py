@@ -72,20 +72,33 @@ def _changed(names: tuple[str, ...] | list[str]) -> Column:
         F.when(null_safe_differs(F.col(f), F.col(f"prev_{f}")), F.lit(f)) for f in names]))
 
 
-def profile_versions(decoded: DataFrame) -> DataFrame:
-    """Dated version history per user: a version starts with each message
-    whose tracked attributes differ from the previous message's."""
-    msgs = sound_messages(decoded).select("user_id", *ARRIVAL_ORDER, *TRACKED_FIELDS)
+def _versions_from(rows: DataFrame) -> DataFrame:
+    """Versions of ``rows`` (``user_id``, arrival columns, tracked fields and
+    ``_base``, the number of versions that precede the rows of a user).
+
+    A row starts a version when it is a user's first row or its tracked
+    values differ from the previous row's. Returns the version rows with
+    ``_first`` (arrival of the version's first message), numbered from
+    ``_base + 1``, each closed by the next version's start.
+    """
     order = list(ARRIVAL_ORDER)
-    paired = sequence.with_previous(msgs, ["user_id"], order, list(TRACKED_FIELDS))
-    starts = paired.filter(~F.col("has_prev") | (F.size(_changed(TRACKED_FIELDS)) > 0)).select(msgs.columns)
-    numbered = sequence.running_aggregate(starts, ["user_id"], order, F.lit(1), "version", how="sum")
-    numbered = numbered.withColumn("version", F.col("version").cast("int"))
+    paired = sequence.with_previous(rows, ["user_id"], order, list(TRACKED_FIELDS))
+    starts = paired.filter(~F.col("has_prev") | (F.size(_changed(TRACKED_FIELDS)) > 0)).select(rows.columns)
+    numbered = sequence.running_aggregate(starts, ["user_id"], order, F.lit(1), "_n", how="sum")
+    numbered = numbered.withColumn("version", (F.col("_base") + F.col("_n")).cast("int"))
     following = numbered.select("user_id", (F.col("version") - 1).alias("version"),
                                 F.col("timestamp").alias("valid_to"))
     return (numbered.join(following, ["user_id", "version"], "left")
             .select("user_id", "version", F.col("timestamp").alias("valid_from"), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"), *TRACKED_FIELDS))
+                    F.col("valid_to").isNull().alias("is_current"), *TRACKED_FIELDS,
+                    F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_first")))
+
+
+def profile_versions(decoded: DataFrame) -> DataFrame:
+    """Dated version history per user: a version starts with each message
+    whose tracked attributes differ from the previous message's."""
+    msgs = sound_messages(decoded).select("user_id", *ARRIVAL_ORDER, *TRACKED_FIELDS)
+    return _versions_from(msgs.withColumn("_base", F.lit(0))).drop("_first")
 
 
 def refetch_changes(flat: DataFrame) -> DataFrame:
@@ -140,21 +153,54 @@ def merge_history(table_path: str, archive: DataFrame, batch: DataFrame, batch_i
     """Merge one batch of decoded messages into a version history table.
 
     ``archive`` holds every decoded message merged so far, this batch
-    included, each position once. The versions of the users in ``batch`` are
-    recomputed from their archived messages, so a late message that lands
-    inside an old version splits it and the versions after it are closed
-    and reopened correctly; the rows are written as batch ``batch_id`` of the
-    history log (a batch is written at most once). Users the batch does not
-    touch keep their rows. Read the table with ``read_history``.
+    included, each position once. For each user in ``batch``, ``t0`` is its
+    earliest new message and ``k`` the stored version that ``t0`` falls in
+    (the last one starting at or before it). Every message of a version
+    carries the same tracked values, so the versions from ``k`` on follow
+    from one seed row (``k``'s values at ``k``'s start) plus the archived
+    messages at or after ``t0``: a message arriving in order re-reads only
+    the batch, and a late one re-reads only what came after it, never the
+    user's whole history. The rewritten versions (``k`` onwards, closing
+    the previous current version) are written as batch ``batch_id`` of the
+    history log, at most once. Read the table with ``read_history``.
     """
-    users = sound_messages(batch).select("user_id").distinct()
-    touched = archive.join(users, "user_id", "left_semi")
-    return write_batch(profile_versions(touched), table_path, batch_id)
+    spark = batch.sparkSession
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    new = sound_messages(batch)
+    t0 = new.groupBy("user_id").agg(F.min(arrival).alias("_t0"))
+    earliest = t0.agg(F.min("_t0.timestamp")).scalar()
+    current = _current_versions(spark, table_path)
+    if current is None:
+        seeds = None
+    else:
+        containing = (current.join(t0, "user_id").filter(F.col("_first") <= F.col("_t0"))
+                      .groupBy("user_id")
+                      .agg(F.max_by(F.struct("version", "_first", *TRACKED_FIELDS), F.col("version")).alias("_k")))
+        seeds = containing.select("user_id", *[F.col(f"_k._first.{c}").alias(c) for c in ARRIVAL_ORDER],
+                                  *[F.col(f"_k.{c}").alias(c) for c in TRACKED_FIELDS],
+                                  (F.col("_k.version") - 1).alias("_base"))
+    fresh = (sound_messages(archive).filter(F.col("timestamp") >= earliest)
+             .join(t0, "user_id").filter(arrival >= F.col("_t0"))
+             .select("user_id", *ARRIVAL_ORDER, *TRACKED_FIELDS, F.lit(None).cast("int").alias("_base")))
+    rows = fresh if seeds is None else seeds.unionByName(fresh)
+    base = rows.groupBy("user_id").agg(F.coalesce(F.max("_base"), F.lit(0)).alias("_user_base"))
+    rows = rows.drop("_base").join(base, "user_id").withColumnRenamed("_user_base", "_base")
+    return write_batch(_versions_from(rows), table_path, batch_id)
+
+
+def _current_versions(spark, table_path: str) -> DataFrame | None:
+    """Newest row per (user, version) of a history log, hidden columns kept."""
+    from starload.sources.topic_folder import path_exists
+    if not path_exists(spark, table_path):
+        return None
+    log = spark.read.parquet(table_path)
+    cols = [c for c in log.columns if c not in ("user_id", "version", BATCH_COLUMN)]
+    newest = log.groupBy("user_id", "version").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH_COLUMN)).alias("_row"))
+    return newest.select("user_id", "version", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def read_history(spark, table_path: str) -> DataFrame:
-    """Current version history: for each user, the rows of the newest batch
-    that rewrote it."""
-    log = spark.read.parquet(table_path)
-    newest = log.groupBy("user_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return log.join(newest, ["user_id", BATCH_COLUMN]).drop(BATCH_COLUMN)
+    """Current version history: the newest row of every (user, version)."""
+    current = _current_versions(spark, table_path)
+    return current.select("user_id", "version", "valid_from", "valid_to", "is_current", *TRACKED_FIELDS)

@@ -123,3 +123,24 @@ def test_history_merge_in_batches_equals_one_pass(spark, landed, tmp_path):
     once = history.profile_versions(msgs)
     cols = ["user_id", "version", "valid_from", "valid_to", "is_current", "city"]
     assert _set(merged, cols) == _set(once, cols)
+
+
+def test_late_message_splits_a_long_version(spark, tmp_path):
+    # Invented messages of one user: a long run with city X, then city Y.
+    early = [(0, i, 10 * i, wire("A", city="X")) for i in range(1, 11)] + \
+            [(0, i, 10 * i, wire("A", city="Y")) for i in range(11, 13)]
+    late_split = [(1, 0, 55, wire("A", city="Z"))]
+    late_same = [(1, 1, 35, wire("A", city="X"))]
+    in_order = [(0, 13, 200, wire("A", city="Y")), (0, 14, 210, wire("A", city="W"))]
+    batches = [early, late_split, late_same, in_order]
+    table = str(tmp_path / "history")
+    seen = []
+    for b, rows in enumerate(batches):
+        seen += rows
+        archive = messages.decode_values(topic_df(spark, seen))
+        history.merge_history(table, archive, messages.decode_values(topic_df(spark, rows)), b)
+    merged = history.read_history(spark, table)
+    once = history.profile_versions(messages.decode_values(topic_df(spark, seen)))
+    cols = ["user_id", "version", "valid_from", "valid_to", "is_current", "city"]
+    assert _set(merged, cols) == _set(once, cols)
+    assert [r["city"] for r in merged.orderBy("version").collect()] == ["X", "Z", "X", "Y", "W"]
