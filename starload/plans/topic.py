@@ -103,10 +103,11 @@ def dedupe_landed_messages(spark: SparkSession, folder: str, target: str | None
     committed, so readers following the marker never see a partial version.
     The old version is left in place.
     """
-    from starload.sources.topic_folder import publish_version
+    from starload.sources.topic_folder import current_version, publish_version
     rows = distinct_positions(read_table(spark, folder, "topic_messages"))
     path = publish_version(spark, rows, target, label="topic-compacted")
-    return spark.read.parquet(path)
+    root = path.rsplit("/v=", 1)[0]
+    return spark.read.parquet(current_version(spark, root))
 
 
 # ----------------------------------------------------------------- payloads

@@ -56,14 +56,16 @@ class Warehouse:
     def table(self, t: StarTable) -> str:
         return self.locations.get(t.name, f"{self.root}/tables/{t.name}")
 
+    # Rejects, outcomes and failures are each one table, partitioned by
+    # star table and batch (read the folder above ``table=`` as a whole).
     def rejects(self, t: StarTable) -> str:
-        return f"{self.root}/rejects/{t.name}"
+        return f"{self.root}/rejects/table={t.name}"
 
     def outcomes(self, t: StarTable) -> str:
-        return f"{self.root}/outcomes/{t.name}"
+        return f"{self.root}/outcomes/table={t.name}"
 
     def failures(self, t: StarTable) -> str:
-        return f"{self.root}/failures/{t.name}"
+        return f"{self.root}/failures/table={t.name}"
 
     @property
     def archive(self) -> str:
