@@ -296,7 +296,7 @@ def star_projection_rows(spark: SparkSession, folder: str) -> dict[str, DataFram
 
 
 
-# Reference SQL (DuckDB, over the landed tables as views of the same names)
+# The same results stated in SQL (DuckDB, over the landed tables as views of the same names)
 # stating the position audits' results; tests compare the jobs with it.
 
 PARTITION_OFFSET_SUMMARY_SQL = """

@@ -205,7 +205,7 @@ def dimension_sharing(spark: SparkSession, folder: str) -> DataFrame:
             .filter(F.col("users") >= 2))
 
 
-# Reference SQL (DuckDB, over the stored tables as views of the same names)
+# The same results stated in SQL (DuckDB, over the stored tables as views of the same names)
 # stating each report's result; tests compare the jobs with it.
 
 NATIONALITY_GENDER_COUNTS_SQL = """

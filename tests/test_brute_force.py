@@ -69,7 +69,7 @@ def _registered(text):
         return None
 
 
-def reference_outcome(body, as_of_year=2026):
+def expected_outcome(body, as_of_year=2026):
     """(reject_reason, missing_fields, flat record or None) by the rules."""
     try:
         doc = _strict_json(body)
@@ -129,7 +129,7 @@ def reference_outcome(body, as_of_year=2026):
     return None, [], flat
 
 
-def reference_decode(value):
+def expected_decode(value):
     """(fields dict, corrupt) for one message value; None when not UTF-8."""
     if value is None or value == b"":
         return {f: None for f in WIRE_FIELDS}, False
@@ -162,7 +162,7 @@ def reference_decode(value):
 def test_validation_matches_the_rules(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
     table = pq.read_table(os.path.join(folder, "api_responses.parquet")).to_pylist()
-    want = {r["response_id"]: reference_outcome(r["body"])[:2] for r in table}
+    want = {r["response_id"]: expected_outcome(r["body"])[:2] for r in table}
     got = {r["response_id"]: (r["reject_reason"], list(r["missing_fields"]))
            for r in response_jobs.validate_profiles(spark, folder).collect()}
     assert got == want
@@ -174,7 +174,7 @@ def test_flattening_matches_the_rules(spark, data_root, scale):
     table = pq.read_table(os.path.join(folder, "api_responses.parquet")).to_pylist()
     want = {}
     for r in table:
-        flat = reference_outcome(r["body"])[2]
+        flat = expected_outcome(r["body"])[2]
         if flat is not None:
             want[r["response_id"]] = tuple(flat[f] for f in WIRE_FIELDS)
     got = {r["response_id"]: tuple(r[f] for f in WIRE_FIELDS)
@@ -190,7 +190,7 @@ def test_decoding_matches_the_rules(spark, data_root, scale):
     for r in rows:
         if r["topic"] != "profiles_created":
             continue
-        decoded = reference_decode(r["value"])
+        decoded = expected_decode(r["value"])
         if decoded is not None:
             fields, corrupt = decoded
             want[(r["partition"], r["offset"])] = (tuple(fields[f] for f in WIRE_FIELDS), corrupt)
@@ -223,7 +223,7 @@ def test_load_outcomes_match_the_rules(spark, data_root):
     spark_decoded = {(r["partition"], r["offset"]): r for r in topic_jobs.decode_messages(spark, folder).collect()}
     decoded = []
     for (p, o), r in positions.items():
-        d = reference_decode(r["value"])
+        d = expected_decode(r["value"])
         fields = d[0] if d is not None else {f: spark_decoded[(p, o)][f] for f in WIRE_FIELDS}
         decoded.append(((r["timestamp"], p, o), fields))
     decoded.sort(key=lambda x: x[0])

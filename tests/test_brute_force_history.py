@@ -12,7 +12,7 @@ import pytest
 
 from starload.plans import analytics, history, loads, responses, topic
 from starload.schemas import WIRE_FIELDS
-from tests.test_brute_force import _strict_json, reference_decode, reference_outcome
+from tests.test_brute_force import _strict_json, expected_decode, expected_outcome
 
 TRACKED = ("gender", "nationality", "street", "city", "state", "country", "postcode",
            "phone", "cell", "email", "username", "age")
@@ -33,7 +33,7 @@ def messages(spark, folder):
     spark_decoded = {(r["partition"], r["offset"]): r for r in topic.decode_messages(spark, folder).collect()}
     out = []
     for (p, o), r in by_position.items():
-        d = reference_decode(r["value"])
+        d = expected_decode(r["value"])
         if d is None:
             fields, corrupt = {f: spark_decoded[(p, o)][f] for f in WIRE_FIELDS}, spark_decoded[(p, o)]["corrupt"]
         else:
@@ -141,7 +141,7 @@ def test_publish_latency(spark, folder, messages):
             firsts[m["user_id"]].append(m["timestamp"])
     want = {}
     for r in {r["response_id"]: r for r in table}.values():
-        reason, _, flat = reference_outcome(r["body"])
+        reason, _, flat = expected_outcome(r["body"])
         if reason is not None:
             continue
         fetched = r["fetched_at"].replace(tzinfo=None)
@@ -283,7 +283,7 @@ def test_daily_outcomes(spark, folder):
     totals = defaultdict(int)
     for r in table.values():
         day = r["fetched_at"].date()
-        outcome = reference_outcome(r["body"])[0] or "valid"
+        outcome = expected_outcome(r["body"])[0] or "valid"
         per[(day, outcome)] += 1
         totals[day] += 1
     want = {k: (n, n / totals[k[0]]) for k, n in per.items()}
@@ -319,7 +319,7 @@ def test_responses_to_warehouse_users(spark, folder):
     table = {r["response_id"]: r for r in pq.read_table(os.path.join(folder, "api_responses.parquet")).to_pylist()}
     want = {}
     for rid in sorted(table):
-        reason, _, flat = reference_outcome(table[rid]["body"])
+        reason, _, flat = expected_outcome(table[rid]["body"])
         if reason is not None:
             continue
         row = tuple(flat[c] for c in USER.column_names)
