@@ -10,6 +10,9 @@ from starload.functions.columns import (
     parse_stored_date,
     street_line,
     text_key,
+    utc_day,
+    utc_hour,
+    utc_hour_of_day,
     whole_seconds_between,
 )
 
@@ -23,5 +26,8 @@ __all__ = [
     "parse_stored_date",
     "street_line",
     "text_key",
+    "utc_day",
+    "utc_hour",
+    "utc_hour_of_day",
     "whole_seconds_between",
 ]

@@ -106,3 +106,22 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     micros = F.unix_micros(end) - F.unix_micros(start)
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+
+
+_MICROS_PER_DAY = 86_400 * 1_000_000
+_MICROS_PER_HOUR = 3_600 * 1_000_000
+
+
+def utc_day(ts: str | Column) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
+def utc_hour_of_day(ts: str | Column) -> Column:
+    """Hour of the UTC day (0-23) of an instant."""
+    return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")

@@ -17,7 +17,7 @@ from starload.operators import star
 from starload.plans import responses as response_jobs
 from starload.plans.topic import decoded
 from starload.schemas import (
-    CONTACT, DATE_OF_BIRTH, LOCATION, LOGIN, REGISTER, REPORT_ORDER, STAR_TABLES, USER, StarTable,
+    CONTACT, DATE_OF_BIRTH, LOCATION, LOGIN, REGISTER, STAR_TABLES, USER, StarTable,
 )
 from starload.session import new_run_dir
 from starload.sources.landed import read_stored
@@ -96,13 +96,3 @@ def responses_to_warehouse(spark: SparkSession, folder: str, as_of_year: int = r
     finally:
         checked.unpersist()
     return spark.read.parquet(f"{root}/user").select(*USER.column_names)
-
-
-def stored_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per table of a warehouse written by ``responses_to_warehouse``."""
-    parts = [spark.read.parquet(f"{root}/{t.name}").select(F.lit(t.name).alias("table_name"))
-             for t in REPORT_ORDER]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("stored_rows"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from starload.functions import utc_day
 from starload.operators import quality, responses
 from starload.schemas import REQUIRED_FIELDS, WIRE_FIELDS
 from starload.sources.landed import read_responses
@@ -86,7 +87,7 @@ def reject_reason_daily(spark: SparkSession, folder: str, as_of_year: int = AS_O
     of that day. The share divides by a per-day total computed over the small
     day-by-outcome table, never over the rows themselves."""
     checked = _outcomes(spark, folder, as_of_year)
-    per = (checked.groupBy(F.to_date("fetched_at").alias("day"),
+    per = (checked.groupBy(utc_day("fetched_at").alias("day"),
                            F.coalesce("reject_reason", F.lit("valid")).alias("outcome"))
            .agg(F.count(F.lit(1)).alias("responses")))
     day_total = F.sum("responses").over(Window.partitionBy("day"))

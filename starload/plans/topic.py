@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from starload.functions import char_length, null_safe_differs, whole_seconds_between
-from starload.operators import messages, sequence, star
+from starload.functions import char_length, null_safe_differs, utc_day, utc_hour, whole_seconds_between
+from starload.operators import messages, sequence
 from starload.schemas import CONTACT, PROFILE_TOPIC, REPORT_ORDER
 from starload.sources.landed import distinct_positions, read_stored, read_table, read_topic
 
@@ -197,7 +197,7 @@ def key_format_audit(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_message_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, distinct users, corrupt and null-valued messages per UTC hour."""
     rows = decoded(spark, folder, keep=("partition", "offset", "timestamp", "value"))
-    return (rows.groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+    return (rows.groupBy(utc_hour("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.countDistinct("user_id").alias("users"),
                  F.count(F.when(F.col("corrupt"), 1)).alias("corrupt"),
@@ -255,7 +255,7 @@ def approx_distinct_users_daily(spark: SparkSession, folder: str, lg_config_k: i
     further (per week, per month) without rereading the messages.
     """
     rows = decoded(spark, folder).filter(F.col("user_id").isNotNull())
-    per_day = (rows.groupBy(F.to_date("timestamp").alias("day"))
+    per_day = (rows.groupBy(utc_day("timestamp").alias("day"))
                .agg(F.count(F.lit(1)).alias("messages"),
                     F.hll_sketch_agg("user_id", lg_config_k).alias("_sketch")))
     return per_day.select("day", "messages", F.hll_sketch_estimate("_sketch").cast("bigint").alias("users_estimate"))
@@ -289,13 +289,6 @@ def approx_frequent_phones(spark: SparkSession, folder: str, support: float = 0.
     return per_phone.filter(F.col("messages_estimate") >= total * F.lit(support))
 
 
-def star_projection_rows(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Projected rows of each star table (exposed for reports and tests)."""
-    rows = decoded(spark, folder)
-    return {t.name: star.project(rows, t) for t in REPORT_ORDER}
-
-
-
 # The same results stated in SQL (DuckDB, over the landed tables as views of the same names)
 # stating the position audits' results; tests compare the jobs with it.
 

@@ -53,3 +53,16 @@ def test_stored_date_ignores_session_zone(spark):
 def test_text_key_is_md5_hex_and_null_safe(spark):
     assert _one(spark, text_key, "abc") == "900150983cd24fb0d6963f7d28e17f72"
     assert _one(spark, text_key, None) is None
+
+
+def test_days_and_hours_are_utc_in_any_session_zone(spark, sf0001):
+    from starload.plans import responses, topic
+    jobs = [topic.hourly_message_volume, topic.approx_distinct_users_daily, responses.reject_reason_daily]
+    utc = [sorted(map(tuple, job(spark, sf0001).collect())) for job in jobs]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [sorted(map(tuple, job(spark, sf0001).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert other == utc
