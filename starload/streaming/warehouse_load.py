@@ -38,6 +38,7 @@ from starload.sources.topic_folder import (
     BATCH_COLUMN, batch_committed, batch_path, path_exists, read_batches, write_batch,
 )
 from starload.streaming.runner import run_available
+from starload.streaming.topic_streams import new_positions
 
 log = logging.getLogger(__name__)
 
@@ -122,10 +123,7 @@ def checkpoint_epoch(spark: SparkSession, wh: Warehouse, checkpoint: str) -> int
 def _archive_new(batch: DataFrame, wh: Warehouse, tag: int) -> DataFrame:
     spark = batch.sparkSession
     if not batch_committed(spark, wh.archive, tag):
-        msgs = batch.dropDuplicates(["partition", "offset"])
-        earlier = read_batches(spark, wh.archive, before=tag)
-        if earlier is not None:
-            msgs = msgs.join(earlier.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        msgs = new_positions(batch.dropDuplicates(["partition", "offset"]), wh.archive, tag)
         write_batch(decode_values(msgs, POSITION), wh.archive, tag)
     return spark.read.parquet(batch_path(wh.archive, tag))
 
