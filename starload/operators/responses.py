@@ -78,23 +78,29 @@ def scan_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _is_object(v: Column) -> Column:
+    """True when a variant holds a JSON object: only objects cast to a struct.
+    Much cheaper than building the value's schema."""
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
+
+
 def with_first_result(responses: DataFrame) -> DataFrame:
-    """Add ``result_count`` and ``first`` (results[0] as a variant, null when
-    there is no first element). Later elements are never looked at again."""
+    """Add ``result_count``, ``first`` (results[0] as a variant, null when
+    there is no first element) and ``first_is_object``. Later elements are
+    never looked at again."""
     parsed = parse_documents(responses)
     results = F.try_variant_get(F.col("doc"), "$.results", "array<variant>")
     return (parsed
             .withColumn("result_count", F.when(F.col("is_object"), F.size(results)).cast("int"))
             .withColumn("first", F.when(F.col("is_object"),
                                         F.try_variant_get(F.col("doc"), "$.results[0]", "variant")))
-            .withColumn("first_type", _variant_type(F.col("first"))))
+            .withColumn("first_is_object", _is_object(F.col("first"))))
 
 
 def first_result(responses: DataFrame) -> DataFrame:
     """One row per response whose ``results`` array has a first element."""
     df = with_first_result(responses).filter(F.col("result_count") >= 1)
-    uuid = F.when(F.col("first_type").startswith("OBJECT"),
-                  F.try_variant_get(F.col("first"), "$.login.uuid", "string"))
+    uuid = F.when(F.col("first_is_object"), F.try_variant_get(F.col("first"), "$.login.uuid", "string"))
     return df.select(
         "response_id",
         "result_count",
@@ -125,7 +131,7 @@ def profile_fields(responses: DataFrame, as_of_year: int) -> DataFrame:
     """
     df = with_first_result(responses)
     df = df.select("response_id", "fetched_at", "body",
-                   F.coalesce(F.col("first_type").startswith("OBJECT"), F.lit(False)).alias("_flattened"),
+                   F.col("first_is_object").alias("_flattened"),
                    *_leaf_columns())
 
     def v(name: str) -> Column:

@@ -31,7 +31,7 @@ from starload.sources.topic_folder import read_topic_folder, to_topic_rows, writ
 def _first_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """First profile of each response as a variant (responses that have one)."""
     return (responses.with_first_result(read_responses(spark, folder))
-            .filter(F.col("first_type").startswith("OBJECT")))
+            .filter(F.col("first_is_object")))
 
 
 def _leaf(path: str) -> F.Column:
