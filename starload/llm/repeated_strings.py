@@ -23,12 +23,16 @@ from pyspark.sql import DataFrame, functions as F
 
 from starload.llm.suffix_order import LONGEST, suffix_ranks
 from starload.llm.text_arrays import batches, prefix_hashes, span_hashes, text_buffer
-from starload.session import work_root
+from starload.session import shuffle_partitions, work_root
 
 LENGTH = 100
 SEED = 24
 #: Bytes whose suffixes one sort orders, unless a single anchor has more.
 BLOCK = 1_000_000
+#: Text whose anchors one task compares.
+BUCKET_BYTES = 1 << 30
+#: Stands for the documents of an anchor that have their marks already.
+KNOWN = -(1 << 63)
 
 
 def _least(values: np.ndarray, reach: int) -> np.ndarray:
@@ -67,16 +71,51 @@ def _contexts(part: pa.Array) -> tuple[np.ndarray, ...]:
     return anchor[first].view(np.int64), text[first], place[first], strings, twice, data, place[first] + offsets[text[first]]
 
 
-def _anchors(texts: pa.Array) -> pa.Array:
-    """The anchors of each text, once for each run of strings, or twice where
-    an anchor recurs within its run."""
-    parts = [pa.array([], pa.list_(pa.int64()))]
-    for _, part in batches(texts):
-        anchor, text, _, _, twice, *_ = _contexts(part)
-        anchor, text = np.repeat(anchor, 1 + twice), np.repeat(text, 1 + twice)
-        ends = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
-        parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(anchor)))
-    return pa.concat_arrays(parts)
+def _dealt_anchors(buckets: int):
+    """From ``id, text``: anchors and their documents, packed by bucket.
+
+    An anchor that recurs within one batch is known to recur, so each document
+    of the batch gets its mark at once (``known``), and the bucket is told with
+    one entry. However common an anchor is, its bucket gets one entry a batch.
+    """
+    def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for at, part in batches(batch["text"]):
+                anchor, text, _, _, twice, *_ = _contexts(part)
+                ids = batch["id"].slice(at, len(part)).to_numpy(zero_copy_only=False)[text]
+                _, first, entry, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+                recurs = (counts > 1) | (np.bincount(entry, twice, len(counts)) > 0)
+                known = recurs[entry]
+                owner = np.where(recurs, KNOWN, ids[first])
+                bucket = (anchor[first].view(np.uint64) % np.uint64(buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                ends = np.flatnonzero(np.append(np.diff(bucket[order]) != 0, True)) + 1 if len(order) else order
+                packed = [(int(bucket[own[0]]), False, owner[own].tobytes(), anchor[first][own].tobytes())
+                          for own in np.split(order, ends[:-1]) if len(own)]
+                if known.any():
+                    packed.append((at % buckets, True, ids[known].tobytes(), anchor[known].tobytes()))
+                columns = list(zip(*packed)) or [()] * 4
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
+                    pa.int32(), pa.bool_(), pa.binary(), pa.binary()))], names=["bucket", "known", "ids", "anchors"])
+
+    return deal
+
+
+def _marks(table: pa.Table) -> pa.Table:
+    """The documents of one bucket's recurring anchors."""
+    def unpacked(known: bool) -> tuple[np.ndarray, np.ndarray]:
+        own = table.filter(pc.equal(table["known"], known))
+        return tuple(np.frombuffer(b"".join(own[c].to_pylist()), np.int64) for c in ("ids", "anchors"))
+
+    ids, anchors = unpacked(False)
+    order = np.argsort(anchors)
+    ids, anchors = ids[order], anchors[order]
+    twin = np.append(anchors[1:] == anchors[:-1], False)
+    twin[1:] |= twin[:-1].copy() if len(twin) > 1 else False
+    twin &= ids != KNOWN
+    known_ids, known_anchors = unpacked(True)
+    return pa.table({"id": np.concatenate([ids[twin], known_ids]),
+                     "anchor": np.concatenate([anchors[twin], known_anchors])})
 
 
 def _around_anchors(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,20 +240,18 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     work_root(docs.sparkSession)
 
-    @F.arrow_udf("array<long>")
-    def anchors(texts: pa.Array) -> pa.Array:
-        return _anchors(texts)
-
     own = docs.withColumnsRenamed({key: "_id", text: "_text"})
-    read = own.filter(F.col("_id").isNotNull()).select(
-        F.col("_id").cast("long").alias("id"), F.sha2(F.col("_text").cast("binary"), 256).alias("digest"),
-        anchors(F.coalesce("_text", F.lit(""))).alias("anchors")).checkpoint()
-    firsts = read.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = read.select("id", "digest").join(firsts, "digest").filter("id != first").select("id").distinct().checkpoint()
-    single = read.join(copies, "id", "left_anti").dropDuplicates(["id"]).select("id", F.explode("anchors").alias("anchor"))
-    recurring = single.groupBy("anchor").count().filter("count > 1").select("anchor")
-    marked = single.join(recurring, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     texts = own.select(F.col("_id").alias("id"), F.col("_text").alias("text"))
+    keyed = texts.filter("id is not null").select(F.col("id").cast("long").alias("id"), "text")
+    read = keyed.select("id", F.octet_length("text").alias("size"), F.sha2(F.col("text").cast("binary"), 256).alias("digest")
+                        ).checkpoint()
+    buckets = max((read.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES, 4 * shuffle_partitions(docs.sparkSession))
+    firsts = read.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = read.join(firsts, "digest").filter("id != first").select("id").distinct().checkpoint()
+
+    marks = (keyed.mapInArrow(_dealt_anchors(buckets), "bucket int, known boolean, ids binary, anchors binary")
+             .groupBy("bucket").applyInArrow(_marks, "id long, anchor long"))
+    marked = marks.groupBy("id").agg(F.collect_set("anchor").alias("anchors")).join(copies, "id", "left_anti")
     around = texts.join(marked, "id").mapInArrow(_around_anchors, "anchor long, id long, start long, context binary")
     spans = (around.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_in_blocks, "id long, start long, end long")
