@@ -26,7 +26,9 @@ from starload.llm.text_arrays import batches, mix, prefix_hashes, span_hashes, t
 from starload.operators.components import connected_components
 from starload.session import work_root
 
-MINIMA = 128
+#: Hash functions, of whose minima the first ``BANDED`` make bands and all give low bits.
+MINIMA = 512
+BANDED = 128
 LOW_BITS = 4
 BLOCK = 256
 #: Most chance that a pair just at the threshold shares no band.
@@ -46,7 +48,7 @@ class Likeness:
     def band_rows(self) -> int:
         """The most minima a band can join while pairs are still missed rarely enough."""
         share = self.percent / 100
-        good = [r for r in range(1, 9) if (1 - share ** r) ** (MINIMA // r) <= MISSED]
+        good = [r for r in range(1, 9) if (1 - share ** r) ** (BANDED // r) <= MISSED]
         return max(good, default=1)
 
     @property
@@ -80,7 +82,7 @@ def sketches(like: Likeness):
     """A column function: text to its number of runs, a digest of the set, band
     keys and the packed signature (``LOW_BITS`` planes of one bit per minimum)."""
     rows = like.band_rows
-    bands = MINIMA // rows
+    bands = BANDED // rows
 
     @F.arrow_udf("n_shingles long, digest binary, bands array<long>, signature array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -92,7 +94,10 @@ def sketches(like: Likeness):
             if len(full):
                 short = (runs >> np.uint64(32)).astype(np.uint32)
                 for k in range(MINIMA):
-                    minima[full, k] = np.minimum.reduceat(short * _A[0, k] + _A[1, k], first[full])
+                    drawn = (short ^ _A[1, k]) * _A[0, k]
+                    drawn ^= drawn >> np.uint32(15)
+                    drawn *= np.uint32(0x2C1B3C6D)
+                    minima[full, k] = np.minimum.reduceat(drawn, first[full])
             key = np.zeros((len(part), bands), np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
             for r in range(rows):
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + minima[:, r:bands * rows:rows])
@@ -156,7 +161,7 @@ def _within_blocks(like: Likeness):
     def compare(table: pa.Table) -> pa.Table:
         ids, group = table["id"].to_numpy(), table["component"].to_numpy()
         side, same = table["side"].to_numpy(), table["block"][0].as_py() == table["other"][0].as_py()
-        planes = np.array(table["signature"].to_pylist(), np.int64).reshape(len(ids), LOW_BITS, -1)
+        planes = np.array(table["signature"].to_pylist(), np.int64).view(np.uint64).reshape(len(ids), LOW_BITS, -1)
         left, right = np.flatnonzero(side == 0), np.flatnonzero(side == (0 if same else 1))
         found: list[np.ndarray] = []
         for i in left:
@@ -187,13 +192,16 @@ def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str =
                     F.min_by("signature", "id").alias("signature")).checkpoint())
 
     member = classes.select(F.col("first").alias("id"), "signature", F.explode("bands").alias("bucket"))
-    pivots = member.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by(
-        F.struct("id", "signature"), "id").alias("pivot")).filter("members > 1")
-    shared = (member.join(pivots, "bucket")
-              .select("bucket", "members", "id", "signature", "pivot").checkpoint())
-    stars = (shared.filter((F.col("id") != F.col("pivot.id"))
-                           & (matches(F.col("signature"), F.col("pivot.signature")) >= like.least_matches))
-             .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct())
+    sizes = member.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = member.join(sizes, "bucket").select("bucket", "members", "id", "signature").checkpoint()
+    # The original of many edited copies shares more bands than any copy does, so it makes the best pivot.
+    popular = shared.groupBy("id").agg(F.sum("members").alias("popularity"))
+    pivots = shared.join(popular, "id").groupBy("bucket").agg(F.max_by(
+        F.struct("id", "signature"), F.struct("popularity", -F.col("id"))).alias("pivot"))
+    stars = (shared.join(pivots, "bucket")
+             .filter((F.col("id") != F.col("pivot.id"))
+                     & (matches(F.col("signature"), F.col("pivot.signature")) >= like.least_matches))
+             .select(F.least("pivot.id", "id").alias("a"), F.greatest("pivot.id", "id").alias("b")).distinct().checkpoint())
     texts = own.filter("id is not null")
     links = _confirmed(stars, texts, like)
 
