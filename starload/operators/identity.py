@@ -1,23 +1,16 @@
-"""Connected components over users linked by shared attributes.
+"""Identity clusters: users linked by shared attributes.
 
-Users are never paired with each other: the graph is bipartite, with one
-edge per (user, attribute value). Labels propagate by alternating two
-grouped minimums, user → attribute and attribute → user, until no label
-changes. A phone shared by a million users is one attribute node with a
-million edges, reduced by a map-side-combined ``min``; the join back to its
-edges is a skewed key that adaptive execution splits. Each round's labels
-are checkpointed, so lineage stays one round deep.
+Users are never paired with each other: each attribute value links its users to
+the smallest of them, one link a user, so a phone that a million users share
+gives a million links and not their pairs. The clusters are the connected
+components of these links.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, functions as F
 
-from starload.session import work_root
-
-log = logging.getLogger(__name__)
+from starload.operators.components import connected_components
 
 
 def components(users: DataFrame, edges: DataFrame) -> DataFrame:
@@ -25,29 +18,11 @@ def components(users: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``users`` has one column ``user_id`` (distinct); ``edges`` has
     ``user_id, node`` (distinct, no nulls). Returns ``user_id, cluster_id``.
-    The loop runs until a round changes no label; the number of rounds is
-    bounded by the component diameter.
     """
-    spark = users.sparkSession
-    work_root(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = users.select("user_id", F.col("user_id").alias("label")).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        rounds += 1
-        node_labels = (edges.join(labels, "user_id")
-                       .groupBy("node").agg(F.min("label").alias("node_label")))
-        offered = (edges.join(node_labels, "node")
-                   .groupBy("user_id").agg(F.min("node_label").alias("offered")))
-        updated = (labels.join(offered, "user_id", "left")
-                   .select("user_id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.col("offered") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.filter(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        log.info("identity round %d: %d labels changed", rounds, changed)
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
+    first = edges.groupBy("node").agg(F.min("user_id").alias("first"))
+    links = edges.join(first, "node").filter("user_id != first").select("user_id", "first").distinct()
+    found = connected_components(links).withColumnsRenamed({"node": "user_id", "component": "cluster_id"})
+    return users.join(found, "user_id", "left").select("user_id", F.coalesce("cluster_id", "user_id").alias("cluster_id"))
 
 
 def identity_edges(decoded: DataFrame) -> DataFrame:

@@ -55,6 +55,8 @@ def _is_container(type_name: Column) -> Column:
 
 def parse_documents(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body, null unless it is JSON) and ``is_object``."""
+    # Objects may repeat a key; the last value counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.try_parse_json(F.col("body"))
     return (responses
             .withColumn("doc", doc)

@@ -65,6 +65,15 @@ def first_arrivals(rows: DataFrame, table: StarTable, order: tuple[str, ...] = A
     return firsts.select(table.key, *extra, "_first_arrival")
 
 
+def additions(projected: DataFrame, stored: DataFrame, table: StarTable,
+              order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
+    """The rows that a load adds: the first arrival of each valid key that is
+    new to ``stored``, with its place in ``_first_arrival``."""
+    candidates = projected.filter(constraint_status(table).isNull())
+    stored_keys = stored.select(table.key).filter(F.col(table.key).isNotNull())
+    return first_arrivals(candidates, table, order).join(stored_keys, table.key, "left_anti")
+
+
 def plan_load(projected: DataFrame, stored: DataFrame, table: StarTable,
               order: tuple[str, ...] = ARRIVAL_ORDER) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split projected rows into rejects, added rows and the outcome counts.
@@ -78,11 +87,7 @@ def plan_load(projected: DataFrame, stored: DataFrame, table: StarTable,
     status = projected.withColumn("_status", constraint_status(table))
     rejects = (status.filter(F.col("_status").isNotNull())
                .withColumnRenamed("_status", "reason"))
-    candidates = status.filter(F.col("_status").isNull()).drop("_status")
-    stored_keys = stored.select(table.key).filter(F.col(table.key).isNotNull())
-    added = (first_arrivals(candidates, table, order)
-             .join(stored_keys, table.key, "left_anti")
-             .select(*table.column_names))
+    added = additions(projected, stored, table, order).select(*table.column_names)
     tagged = (status.select(F.col("_status").alias("_o"), F.lit(1).alias("_input"))
               .unionByName(added.select(F.lit("added").alias("_o"), F.lit(0).alias("_input"))))
     counts = (tagged.agg(

@@ -179,8 +179,8 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def key_format(c: Column) -> Column:
     """``digest`` (32 lower-case hex), ``number`` (signed, 1-19 digits), ``null`` or ``other``."""
     return (F.when(c.isNull(), F.lit("null"))
-            .when(c.rlike(r"^[0-9a-f]{32}$"), F.lit("digest"))
-            .when(c.rlike(r"^-?[0-9]{1,19}$"), F.lit("number"))
+            .when(c.rlike(r"^[0-9a-f]{32}\z"), F.lit("digest"))
+            .when(c.rlike(r"^-?[0-9]{1,19}\z"), F.lit("number"))
             .otherwise(F.lit("other")))
 
 

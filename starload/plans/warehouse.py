@@ -56,7 +56,7 @@ def orphan_dimension_rows(spark: SparkSession, folder: str) -> DataFrame:
     users = _stored(spark, folder, USER)
     parts = []
     for _, key, dim in USER_REFERENCES:
-        used = users.select(F.col(key).alias(dim.key)).filter(F.col(dim.key).isNotNull())
+        used = users.select(F.col(key).alias(dim.key)).filter(F.col(dim.key).isNotNull()).distinct()
         orphans = _stored(spark, folder, dim).select(dim.key).join(used, dim.key, "left_anti")
         parts.append(orphans.select(F.lit(dim.name).alias("table_name"), F.col(dim.key).alias("key")))
     return _union(parts)
@@ -189,8 +189,10 @@ def stored_column_profile(spark: SparkSession, folder: str) -> DataFrame:
                         .cast("bigint").alias("empty"),
                         F.min(length).cast("int").alias("min_length"),
                         F.max(length).cast("int").alias("max_length")))
-        parts.append(profile.select(F.lit(table.name).alias("table_name"), "column_name", "rows", "nulls",
-                                    "distinct_values", "empty", "min_length", "max_length"))
+        declared = spark.createDataFrame([(c.name,) for c in table.columns], "column_name string")
+        counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("rows", "nulls", "distinct_values", "empty")]
+        parts.append(declared.join(profile, "column_name", "left").select(
+            F.lit(table.name).alias("table_name"), "column_name", *counts, "min_length", "max_length"))
     return _union(parts)
 
 

@@ -99,13 +99,19 @@ def create_warehouse(spark: SparkSession, wh: Warehouse, stored: dict[str, DataF
                 seed = spark.createDataFrame([], t.spark_schema)
             write_batch(seed.select(*t.column_names), wh.table(t), SEED_BATCH)
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{wh.root}/catalog'")
         for t in tables:
             cols = ", ".join(f"`{c.name}` {c.ddl_type}" for c in t.columns)
             spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{t.name}` ({cols}, {BATCH_COLUMN} BIGINT) "
                       f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{wh.table(t)}'")
 
 
+def register_batches(spark: SparkSession, database: str, tables: tuple[StarTable, ...] = STAR_TABLES) -> None:
+    """Make the catalog tables show every batch that has been written."""
+    for t in tables:
+        spark.sql(f"ALTER TABLE `{database}`.`{t.name}` RECOVER PARTITIONS")
+
+
 def checkpoint_epoch(spark: SparkSession, wh: Warehouse, checkpoint: str) -> int:
     """Epoch of a checkpoint on this warehouse; a new checkpoint gets the next."""
     known = []
@@ -128,16 +134,17 @@ def _archive_new(batch: DataFrame, wh: Warehouse, tag: int) -> DataFrame:
     return spark.read.parquet(batch_path(wh.archive, tag))
 
 
+def _stored_keys(spark: SparkSession, wh: Warehouse, t: StarTable, tag: int) -> DataFrame:
+    stored = read_batches(spark, wh.table(t), schema=_ddl(t), before=tag)
+    return (spark.createDataFrame([], t.spark_schema) if stored is None else stored).select(t.key)
+
+
 def load_table_batch(decoded: DataFrame, wh: Warehouse, t: StarTable, tag: int) -> None:
     """Load decoded messages into one warehouse table as batch ``tag``:
     write the rejected rows with their reason, append the new keys, then the
     outcome counts (which mark the table done for this batch)."""
-    spark = decoded.sparkSession
     projected = star.project(decoded, t)
-    stored = read_batches(spark, wh.table(t), schema=_ddl(t), before=tag)
-    if stored is None:
-        stored = spark.createDataFrame([], t.spark_schema)
-    stored = stored.select(t.key)
+    stored = _stored_keys(decoded.sparkSession, wh, t, tag)
     rejects, added, counts = star.plan_load(projected, stored, t)
     write_batch(rejects.select(F.lit(t.name).alias("table_name"), "reason", "partition", "offset", "timestamp",
                                F.to_json(F.struct(*t.column_names)).alias("row")),
@@ -147,10 +154,11 @@ def load_table_batch(decoded: DataFrame, wh: Warehouse, t: StarTable, tag: int)
 
 
 def _record_failure(decoded: DataFrame, wh: Warehouse, t: StarTable, tag: int, error: Exception) -> None:
-    message = str(error).strip().splitlines()[0][:1000] if str(error).strip() else type(error).__name__
-    rows = star.project(decoded, t).select(
-        F.lit(t.name).alias("table_name"), F.lit(message).alias("error"),
-        "partition", "offset", F.to_json(F.struct(*t.column_names)).alias("row"))
+    """Keep the rows that the failed write would have added, with the whole error."""
+    lost = star.additions(star.project(decoded, t), _stored_keys(decoded.sparkSession, wh, t, tag), t)
+    rows = lost.select(
+        F.lit(t.name).alias("table_name"), F.lit(str(error).strip() or type(error).__name__).alias("error"),
+        "_first_arrival.partition", "_first_arrival.offset", F.to_json(F.struct(*t.column_names)).alias("row"))
     write_batch(rows, wh.failures(t), tag)
 
 
@@ -158,13 +166,32 @@ def load_batch(batch: DataFrame, batch_id: int, wh: Warehouse, epoch: int,
                tables: tuple[StarTable, ...] = DIMENSIONS + (USER,)) -> None:
     """Load one micro-batch of topic rows into the warehouse tables, in the
     given order (dimensions before ``user`` by default)."""
-    spark = batch.sparkSession
     tag = epoch * EPOCH_SPAN + batch_id
-    decoded = _archive_new(batch, wh, tag).persist(StorageLevel.MEMORY_AND_DISK)
+    load_archived(_archive_new(batch, wh, tag), wh, tag, tables)
+
+
+def _unfinished(spark: SparkSession, wh: Warehouse, tag: int, tables: tuple[StarTable, ...]) -> list[StarTable]:
+    return [t for t in tables
+            if not (batch_committed(spark, wh.outcomes(t), tag) or batch_committed(spark, wh.failures(t), tag))]
+
+
+def finish_archived(spark: SparkSession, wh: Warehouse, tables: tuple[StarTable, ...]) -> None:
+    """Load archived batches that a stop kept from some table. A load from a
+    fresh checkpoint passes over archived messages, so they are due first."""
+    archived = read_batches(spark, wh.archive)
+    if archived is None:
+        return
+    for tag in sorted(r[0] for r in archived.select(BATCH_COLUMN).distinct().collect()):
+        if batch_committed(spark, wh.archive, tag) and _unfinished(spark, wh, tag, tables):
+            load_archived(spark.read.parquet(batch_path(wh.archive, tag)), wh, tag, tables)
+
+
+def load_archived(decoded: DataFrame, wh: Warehouse, tag: int, tables: tuple[StarTable, ...]) -> None:
+    """Load one archived batch into each table that has neither its outcome nor
+    its failure yet."""
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for t in tables:
-            if batch_committed(spark, wh.outcomes(t), tag) or batch_committed(spark, wh.failures(t), tag):
-                continue
+        for t in _unfinished(decoded.sparkSession, wh, tag, tables):
             try:
                 load_table_batch(decoded, wh, t, tag)
             except Exception as error:  # a failed table must not stop the others
@@ -183,6 +210,7 @@ def run_load(spark: SparkSession, topic_path: str | None, wh: Warehouse, checkpo
     ``source`` with Kafka's columns (for example ``kafka_topic_stream``).
     """
     epoch = checkpoint_epoch(spark, wh, checkpoint)
+    finish_archived(spark, wh, tables)
     if source is None:
         source = stream_topic(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
     writer = source.writeStream.foreachBatch(lambda df, b: load_batch(df, b, wh, epoch, tables))
@@ -227,6 +255,7 @@ def topic_to_warehouse(spark: SparkSession, folder: str, root: str | None = None
     root = root or new_run_dir(spark, "topic-to-warehouse")
     wh = _seeded_warehouse(spark, folder, root, database=run_database(root))
     run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint", max_files_per_trigger)
+    register_batches(spark, run_database(root))
     return outcome_totals(spark, wh)
 
 

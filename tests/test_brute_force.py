@@ -25,12 +25,7 @@ def _strict_json(text):
     def no_constants(name):
         raise ValueError(name)
 
-    def no_duplicates(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-    return json.loads(text, parse_constant=no_constants, object_pairs_hook=no_duplicates)
+    return json.loads(text, parse_constant=no_constants)
 
 
 def _number(text):
