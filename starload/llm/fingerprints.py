@@ -38,11 +38,11 @@ class Fingerprint:
         lines = text.split("\n") if text else []
         digests = b"".join(hashlib.blake2b(line.encode(), digest_size=32).digest() for line in lines)
         total = np.frombuffer(digests, "<u8").reshape(-1, 4).sum(axis=0, dtype=np.uint64)
-        # Zeros after each line keep windows from reaching into the next one.
-        data = np.frombuffer((text.replace("\n", "\n" + "\0" * WINDOW) + "\0" * WINDOW).encode(), np.uint8)
+        # Zeros between lines keep windows from reaching into the next.
+        data = np.frombuffer((text.replace("\n", "\0" * WINDOW) + "\0" * WINDOW).encode(), np.uint8)
         windows = np.ndarray(len(data) - WINDOW + 1, "<u8", data, strides=(1,))
         starts = data[:len(windows)]
-        counts = np.bincount((windows[(starts != 0) & (starts != 10)] * _SCATTER >> np.uint64(56)).astype(np.intp),
+        counts = np.bincount((windows[starts != 0] * _SCATTER >> np.uint64(56)).astype(np.intp),
                              minlength=2 * LANES)
         return Fingerprint(total, (counts[::2] - counts[1::2]).astype(np.uint32))
 
