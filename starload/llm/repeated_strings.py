@@ -28,7 +28,7 @@ from starload.session import shuffle_partitions, work_root
 LENGTH = 100
 SEED = 24
 #: Bytes whose suffixes one sort orders, unless a single anchor has more.
-BLOCK = 1_000_000
+BLOCK = 500_000
 #: Text whose anchors one task compares.
 BUCKET_BYTES = 1 << 30
 #: Stands for the documents of an anchor that have their marks already.
