@@ -24,7 +24,7 @@ import sys
 import unicodedata
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -138,29 +138,39 @@ class Codec:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
+        self.path = path
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         self.suffix = settings["model"].get("end_of_word_suffix") or ""
         self.end = b"\xff" if self.suffix else b""
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.tokens = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
+        ids = settings["model"]["vocab"] | self.special
+        self.tokens = [""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            self.tokens[i] = token
         values = {letter: b for b, letter in enumerate(byte_letters())}
         # Vocabularies number their merges in order. A word end is the byte 0xFF, which no UTF-8 text holds.
         ranks = {bytes(values[c] for c in token.removesuffix(self.suffix))
                  + (self.end if token.endswith(self.suffix) else b""): i
-                 for i, token in enumerate(self.tokens) if token not in self.special}
+                 for i, token in enumerate(self.tokens) if token and token not in self.special}
         self.merges = tiktoken.Encoding(path, pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.values = [bytes(values.get(c, 63) for c in token) for token in self.tokens]
         self.split, self.ascii_split = regex.compile(WORD_SPLIT).findall, re.compile(ASCII_WORD_SPLIT).findall
         self.byte_split = regex.compile(BYTE_SPLIT).findall
         self.pieces = Pieces(self._piece)
 
+    @cached_property
+    def library(self):
+        """The library's own tokenizer, which only rare texts need."""
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_file(self.path)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if not _known_characters(text):
