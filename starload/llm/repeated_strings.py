@@ -240,9 +240,10 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     """
     work_root(docs.sparkSession)
 
-    own = docs.withColumnsRenamed({key: "_id", text: "_text"})
-    texts = own.select(F.col("_id").alias("id"), F.col("_text").alias("text"))
-    keyed = texts.filter("id is not null").select(F.col("id").cast("long").alias("id"), "text")
+    kept = [c for c in docs.columns if c not in (key, text, "n_bytes", "n_removed", "n_spans", "kept")]
+    # The key is never null here, so that both joins below read the same shuffled texts.
+    own = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(KNOWN)).alias("_id"), F.col(text).alias("_text"), *kept)
+    keyed = own.select(F.col("_id").alias("id"), F.col("_text").alias("text")).filter(F.col("id") != KNOWN)
     read = keyed.select("id", F.octet_length("text").alias("size"), F.sha2(F.col("text").cast("binary"), 256).alias("digest")
                         ).checkpoint()
     buckets = max((read.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES, 4 * shuffle_partitions(docs.sparkSession))
@@ -252,12 +253,13 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     marks = (keyed.mapInArrow(_dealt_anchors(buckets), "bucket int, known boolean, ids binary, anchors binary")
              .groupBy("bucket").applyInArrow(_marks, "id long, anchor long"))
     marked = marks.groupBy("id").agg(F.collect_set("anchor").alias("anchors")).join(copies, "id", "left_anti")
-    around = texts.join(marked, "id").mapInArrow(_around_anchors, "anchor long, id long, start long, context binary")
+    around = (own.select("_id", "_text").join(marked.withColumnRenamed("id", "_id"), "_id")
+              .select(F.col("_id").alias("id"), F.col("_text").alias("text"), "anchors")
+              .mapInArrow(_around_anchors, "anchor long, id long, start long, context binary"))
     spans = (around.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_in_blocks, "id long, start long, end long")
              .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
     found = spans.join(copies.withColumn("_copy", F.lit(True)), "id", "full").withColumnRenamed("id", "_id")
-    kept = [c for c in docs.columns if c not in (key, text, "n_bytes", "n_removed", "n_spans", "kept")]
     cut = _cut(whole_characters)(F.coalesce("_text", F.lit("")), F.coalesce("_copy", F.lit(False)), F.col("_spans"))
-    return (own.join(found, "_id", "left").select(F.col("_id").alias(key), *kept, cut.alias("_cut"))
+    return (own.join(found, "_id", "left").select(F.nullif("_id", F.lit(KNOWN)).alias(key), *kept, cut.alias("_cut"))
             .select(key, *kept, "_cut.*"))
