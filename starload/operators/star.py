@@ -74,34 +74,34 @@ def additions(projected: DataFrame, stored: DataFrame, table: StarTable,
     return first_arrivals(candidates, table, order).join(stored_keys, table.key, "left_anti")
 
 
-def plan_load(projected: DataFrame, stored: DataFrame, table: StarTable,
-              order: tuple[str, ...] = ARRIVAL_ORDER) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split projected rows into rejects, added rows and the outcome counts.
+def rejected(projected: DataFrame, table: StarTable) -> DataFrame:
+    """The projected rows that fail a constraint, with ``reason``."""
+    return projected.withColumn("reason", constraint_status(table)).filter("reason is not null")
 
-    Returns ``(rejects, added, counts)``:
 
-    * ``rejects``: rows failing a constraint, with ``reason``.
-    * ``added``: one row per key that is new to ``stored``, in table layout.
-    * ``counts``: one row with ``input_rows`` and a count per outcome.
-    """
-    status = projected.withColumn("_status", constraint_status(table))
-    rejects = (status.filter(F.col("_status").isNotNull())
-               .withColumnRenamed("_status", "reason"))
-    added = additions(projected, stored, table, order).select(*table.column_names)
-    tagged = (status.select(F.col("_status").alias("_o"), F.lit(1).alias("_input"))
+def outcome_counts(projected: DataFrame, added: DataFrame, table: StarTable) -> DataFrame:
+    """One row with ``input_rows`` and a count per outcome, given the rows that were added."""
+    tagged = (projected.select(constraint_status(table).alias("_o"), F.lit(1).alias("_input"))
               .unionByName(added.select(F.lit("added").alias("_o"), F.lit(0).alias("_input"))))
-    counts = (tagged.agg(
-                  F.sum("_input").cast("bigint").alias("input_rows"),
-                  F.count(F.when(F.col("_o") == "too_wide", 1)).alias("too_wide"),
-                  F.count(F.when(F.col("_o") == "null_key", 1)).alias("null_key"),
-                  F.count(F.when(F.col("_o") == "added", 1)).alias("added"))
-              .select(
-                  F.lit(table.name).alias("table_name"),
-                  "input_rows", "too_wide", "null_key",
-                  (F.col("input_rows") - F.col("too_wide") - F.col("null_key") - F.col("added")).alias("skipped"),
-                  "added",
-              ))
-    return rejects, added, counts
+    return (tagged.agg(
+                F.coalesce(F.sum("_input"), F.lit(0)).cast("bigint").alias("input_rows"),
+                F.count(F.when(F.col("_o") == "too_wide", 1)).alias("too_wide"),
+                F.count(F.when(F.col("_o") == "null_key", 1)).alias("null_key"),
+                F.count(F.when(F.col("_o") == "added", 1)).alias("added"))
+            .select(
+                F.lit(table.name).alias("table_name"),
+                "input_rows", "too_wide", "null_key",
+                (F.col("input_rows") - F.col("too_wide") - F.col("null_key") - F.col("added")).alias("skipped"),
+                "added",
+            ))
+
+
+def plan_load(projected: DataFrame, stored: DataFrame, table: StarTable,
+              order: tuple[str, ...] = ARRIVAL_ORDER) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split projected rows into ``rejected`` rows, the rows to add in table
+    layout (one per key that is new to ``stored``) and their ``outcome_counts``."""
+    added = additions(projected, stored, table, order).select(*table.column_names)
+    return rejected(projected, table), added, outcome_counts(projected, added, table)
 
 
 def load_table(records: DataFrame, stored: DataFrame, table: StarTable,

@@ -33,7 +33,7 @@ from starload.operators import star
 from starload.operators.messages import decode_values
 from starload.schemas import DIMENSIONS, REPORT_ORDER, STAR_TABLES, USER, StarTable
 from starload.session import new_run_dir
-from starload.sources.landed import read_stored, stream_topic, table_path
+from starload.sources.landed import read_stored, read_topic, stream_topic, table_path
 from starload.sources.topic_folder import (
     BATCH_COLUMN, batch_committed, batch_path, path_exists, read_batches, write_batch,
 )
@@ -68,6 +68,10 @@ class Warehouse:
     def failures(self, t: StarTable) -> str:
         return f"{self.root}/failures/table={t.name}"
 
+    def reloads(self, t: StarTable) -> str:
+        """Failed batches whose rows have been loaded since."""
+        return f"{self.root}/reloads/table={t.name}"
+
     @property
     def archive(self) -> str:
         return f"{self.root}/archive"
@@ -80,6 +84,18 @@ class Warehouse:
         """Current rows of a table, in its declared layout."""
         return spark.read.schema(f"{_ddl(t)}, {BATCH_COLUMN} BIGINT").parquet(self.table(t)).select(*t.column_names)
 
+    def stored_keys(self, spark: SparkSession, t: StarTable, tag: int) -> DataFrame:
+        """Keys that batches other than ``tag`` have stored."""
+        stored = read_batches(spark, self.table(t), schema=_ddl(t))
+        if stored is None:
+            return spark.createDataFrame([], t.spark_schema).select(t.key)
+        return stored.filter(F.col(BATCH_COLUMN) != tag).select(t.key)
+
+    def add(self, rows: DataFrame, t: StarTable, tag: int) -> DataFrame:
+        """Append a batch's new rows, once, and return them as written."""
+        write_batch(rows, self.table(t), tag)
+        return rows.sparkSession.read.schema(_ddl(t)).parquet(batch_path(self.table(t), tag))
+
 
 def _ddl(t: StarTable) -> str:
     return ", ".join(f"`{c.name}` {c.spark_type.simpleString()}" for c in t.columns)
@@ -134,34 +150,46 @@ def _archive_new(batch: DataFrame, wh: Warehouse, tag: int) -> DataFrame:
     return spark.read.parquet(batch_path(wh.archive, tag))
 
 
-def _stored_keys(spark: SparkSession, wh: Warehouse, t: StarTable, tag: int) -> DataFrame:
-    stored = read_batches(spark, wh.table(t), schema=_ddl(t), before=tag)
-    return (spark.createDataFrame([], t.spark_schema) if stored is None else stored).select(t.key)
-
-
 def load_table_batch(decoded: DataFrame, wh: Warehouse, t: StarTable, tag: int) -> None:
     """Load decoded messages into one warehouse table as batch ``tag``:
     write the rejected rows with their reason, append the new keys, then the
     outcome counts (which mark the table done for this batch)."""
     projected = star.project(decoded, t)
-    stored = _stored_keys(decoded.sparkSession, wh, t, tag)
-    rejects, added, counts = star.plan_load(projected, stored, t)
-    write_batch(rejects.select(F.lit(t.name).alias("table_name"), "reason", "partition", "offset", "timestamp",
+    new = star.additions(projected, wh.stored_keys(decoded.sparkSession, t, tag), t)
+    write_batch(star.rejected(projected, t).select(F.lit(t.name).alias("table_name"), "reason", "partition", "offset", "timestamp",
                                F.to_json(F.struct(*t.column_names)).alias("row")),
                 wh.rejects(t), tag)
-    write_batch(added, wh.table(t), tag)
-    write_batch(counts, wh.outcomes(t), tag)
+    added = wh.add(new.select(*t.column_names), t, tag)
+    write_batch(star.outcome_counts(projected, added, t), wh.outcomes(t), tag)
 
 
 def _record_failure(decoded: DataFrame, wh: Warehouse, t: StarTable, tag: int, error: Exception) -> None:
     """Keep the rows that the failed write would have added, with the whole error."""
-    lost = star.additions(star.project(decoded, t), _stored_keys(decoded.sparkSession, wh, t, tag), t)
+    lost = star.additions(star.project(decoded, t), wh.stored_keys(decoded.sparkSession, t, tag), t)
     rows = lost.select(
         F.lit(t.name).alias("table_name"), F.lit(str(error).strip() or type(error).__name__).alias("error"),
         "_first_arrival.partition", "_first_arrival.offset", F.to_json(F.struct(*t.column_names)).alias("row"))
     write_batch(rows, wh.failures(t), tag)
 
 
+def reload_failures(spark: SparkSession, wh: Warehouse, t: StarTable) -> None:
+    """Load the rows of failed writes into their table, now that it can be
+    written, oldest batch first. Keys stored since are left alone. A batch is
+    marked as reloaded after its rows are in; if the write fails again, or the
+    run stops, it stays due. Reloading again changes nothing."""
+    failed = read_batches(spark, wh.failures(t))
+    if failed is None:
+        return
+    for tag in sorted(r[0] for r in failed.select(BATCH_COLUMN).distinct().collect()):
+        if batch_committed(spark, wh.reloads(t), tag):
+            continue
+        new_tag = checkpoint_epoch(spark, wh, f"reload {t.name} {tag}") * EPOCH_SPAN
+        rows = (spark.read.parquet(batch_path(wh.failures(t), tag))
+                .select(F.from_json("row", t.spark_schema).alias("row")).select("row.*"))
+        added = wh.add(rows.join(wh.stored_keys(spark, t, new_tag), t.key, "left_anti").select(*t.column_names), t, new_tag)
+        write_batch(added.agg(F.count("*").alias("added")), wh.reloads(t), tag)
+
+
 def load_batch(batch: DataFrame, batch_id: int, wh: Warehouse, epoch: int,
                tables: tuple[StarTable, ...] = DIMENSIONS + (USER,)) -> None:
     """Load one micro-batch of topic rows into the warehouse tables, in the
@@ -285,6 +313,34 @@ def warehouse_replay_restart(spark: SparkSession, folder: str, root: str | None
     return warehouse_state(spark, wh)
 
 
+def _unusable_location(spark: SparkSession, root: str) -> str:
+    """A plain file where a folder is needed: any write below it fails."""
+    blocker = f"{root}/unusable-location"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(blocker)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+    return blocker
+
+
+def dead_letter_reload(spark: SparkSession, folder: str, root: str | None = None, table: str = "contact",
+                       outage_end: str = "2026-06-16T00:00:00Z") -> DataFrame:
+    """Load the topic into one table that can't be written until ``outage_end``,
+    reload the rows that failed until then, and return the table.
+
+    Messages from before that time make the first batch, all others the second.
+    """
+    root = root or new_run_dir(spark, "reload")
+    t = next(t for t in STAR_TABLES if t.name == table)
+    wh = Warehouse(f"{root}/warehouse")
+    create_warehouse(spark, wh, {t.name: read_stored(spark, folder, t)}, tables=(t,))
+    out_of_order = Warehouse(wh.root, {t.name: f"{_unusable_location(spark, root)}/{t.name}"})
+    epoch = checkpoint_epoch(spark, wh, root)
+    messages, early = read_topic(spark, folder), F.col("timestamp") < F.lit(outage_end).cast("timestamp")
+    load_batch(messages.filter(early), 0, out_of_order, epoch, (t,))
+    load_batch(messages.filter(~F.coalesce(early, F.lit(False))), 1, wh, epoch, (t,))
+    reload_failures(spark, wh, t)
+    return wh.read(spark, t)
+
+
 def sink_failure_isolation(spark: SparkSession, folder: str, root: str | None = None,
                            failing_table: str = "contact") -> DataFrame:
     """Load the topic while one table's storage location is unusable.
@@ -296,12 +352,7 @@ def sink_failure_isolation(spark: SparkSession, folder: str, root: str | None =
     """
     root = root or new_run_dir(spark, "sink-failure")
     seeded = _seeded_warehouse(spark, folder, root)
-    # A plain file where a folder is needed: any write below it fails.
-    blocker = f"{root}/unusable-location"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(blocker)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
-    wh = Warehouse(seeded.root, {failing_table: f"{blocker}/{failing_table}"})
+    wh = Warehouse(seeded.root, {failing_table: f"{_unusable_location(spark, root)}/{failing_table}"})
     run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint")
     totals = outcome_totals(spark, wh)
     parts = []

@@ -69,3 +69,23 @@ def test_repeated_json_keys_take_the_last_value(spark):
     from starload.operators.responses import scan_responses
     text = '{"results": [], "results": [{}]}'
     assert scan_responses(responses_df(spark, [text])).first()["result_count"] == 1
+
+
+def test_failed_rows_are_reloaded_once_and_later_rows_win(spark, scratch):
+    wh = warehouse_load.Warehouse(f"{scratch}/warehouse")
+    stored = spark.createDataFrame([("u-0",) + ("old",) * 7], USER.spark_schema)
+    warehouse_load.create_warehouse(spark, wh, {"user": stored}, tables=(USER,))
+    closed = warehouse_load.Warehouse(wh.root, {"user": f"{warehouse_load._unusable_location(spark, scratch)}/user"})
+    early = topic_df(spark, [(0, i, i, wire(f"u-{i}", gender="early")) for i in range(4)])
+    late = topic_df(spark, [(0, 9, 9, wire("u-1", gender="late"))])
+    warehouse_load.load_batch(early, 0, closed, 1, (USER,))
+    with pytest.raises(Exception):
+        warehouse_load.reload_failures(spark, closed, USER)  # still closed, so the rows stay due
+    warehouse_load.load_batch(late, 1, wh, 1, (USER,))
+    for _ in range(2):
+        warehouse_load.reload_failures(spark, wh, USER)
+        found = {r["user_id"]: r["gender"] for r in wh.read(spark, USER).collect()}
+        assert found == {"u-0": "old", "u-1": "late", "u-2": "early", "u-3": "early"}
+        assert wh.read(spark, USER).count() == 4
+    warehouse_load.load_batch(topic_df(spark, [(0, 10, 10, wire("u-2", gender="again"))]), 2, wh, 1, (USER,))
+    assert wh.read(spark, USER).count() == 4
