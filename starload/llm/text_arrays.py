@@ -79,9 +79,14 @@ def _sized(n: int) -> int:
 
 
 def prefix_hashes(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """Running sums whose differences hash any span (see ``span_hashes``)."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * _powers(_sized(len(data)), _MULTIPLIER)[:len(data)], out=sums[1:])
+    """Running sums whose differences hash any span of bytes (see ``span_hashes``)."""
+    return running_sums(_byte_values(fold_case)[data])
+
+
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums whose differences hash any span of ``values``, such as the hashes of words."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(_sized(len(values)), _MULTIPLIER)[:len(values)], out=sums[1:])
     return sums
 
 

@@ -153,8 +153,7 @@ def test_packing(docs, empty, texts):
 
 
 def test_token_totals(spark, docs, texts, scratch):
-    from pyspark.sql import functions as F
-    path = bpe.tokenizer_file("byte_bpe_50k.json")
+        path = bpe.tokenizer_file("byte_bpe_50k.json")
     assert totals.commit_changes(f"{scratch}/t", 0, docs, path, "v1")
     assert not totals.commit_changes(f"{scratch}/t", 0, docs, path, "v1")  # sent twice, counted once
     gone = docs.filter("source is null")
@@ -171,6 +170,28 @@ def test_passages(docs, empty):
     assert passages.recurring_passages(empty).count() == 0
 
 
+def test_short_and_edited_passages(spark):
+    draw = random.Random(3)  # made-up words
+    unique = iter(range(10 ** 6))
+
+    def prose(n: int) -> list[str]:
+        return [f"{draw.choice('abcdefgh')}{next(unique)}" for _ in range(n)]
+
+    rows, expected = [], {}
+    for size, edited in [(20, False)] * 30 + [(51, False)] * 60 + [(60, True)] * 60:
+        passage = prose(size)
+        for copy in range(2):
+            own = list(passage)
+            if edited and copy:
+                own[size // 2] = prose(1)[0]
+            before = " ".join(prose(draw.randint(10, 40))) + " "
+            expected[len(rows)] = (len(before), len(before) + len(" ".join(own)), size, copy == 1)
+            rows.append((len(rows), before + " ".join(own + prose(draw.randint(10, 40)))))
+    found = passages.recurring_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["start"], r["end"], r["n_words"], r["removable"]) for r in found} == expected
+    assert len(found) == len(expected)
+
+
 def test_toxicity(spark):
     draw = random.Random(1)  # made-up insults stand for toxic words
     words = [f"w{i}" for i in range(300)]
