@@ -192,6 +192,22 @@ def test_short_and_edited_passages(spark):
     assert len(found) == len(expected)
 
 
+def test_passages_with_a_common_phrase(spark):
+    """A phrase of many unlike documents hides no edited copy among them."""
+    draw = random.Random(4)  # made-up words
+    phrase = "all of these words stand in every one of them"
+
+    def prose(n: int) -> str:
+        return " ".join(f"w{draw.randrange(10 ** 9)}" for _ in range(n))
+
+    rows = [(i, f"{prose(30)} {phrase} {prose(30)}") for i in range(60)]
+    for i in range(20):
+        a, b = prose(22), prose(22)
+        rows += [(100 + 2 * i, f"{prose(9)} {a} {phrase} {b}"), (101 + 2 * i, f"{a} {phrase} {prose(1)} {b} {prose(9)}")]
+    found = passages.recurring_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removable"] for r in found} == {100 + i: i % 2 == 1 for i in range(40)}
+
+
 def test_toxicity(spark):
     draw = random.Random(1)  # made-up insults stand for toxic words
     words = [f"w{i}" for i in range(300)]
