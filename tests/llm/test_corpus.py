@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starload.llm import bpe, fingerprints, near_sets, packing, passages, quality, repeated_strings, sharding, toxicity
 from starload.llm import token_totals as totals
@@ -153,7 +154,8 @@ def test_packing(docs, empty, texts):
 
 
 def test_token_totals(spark, docs, texts, scratch):
-        path = bpe.tokenizer_file("byte_bpe_50k.json")
+    from pyspark.sql import functions as F
+    path = bpe.tokenizer_file("byte_bpe_50k.json")
     assert totals.commit_changes(f"{scratch}/t", 0, docs, path, "v1")
     assert not totals.commit_changes(f"{scratch}/t", 0, docs, path, "v1")  # sent twice, counted once
     gone = docs.filter("source is null")
@@ -223,3 +225,14 @@ def test_toxicity(spark):
     scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), network).collect()
     assert np.mean([(r["toxicity"] >= 0.5) == marks[700 + r["doc_id"]] for r in scored[:200]]) > 0.95
     assert all(0 <= r["toxicity"] <= 1 for r in scored)
+
+
+def test_long_texts_leave_the_training_sample_whole(spark):
+    rows = [(i, f"word{i} " * (500 if i % 10 < 2 else 5), i % 2) for i in range(60)]  # made-up texts
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels, docs = docs.select("doc_id", "toxic"), docs.select("doc_id", "text")
+    sample = toxicity.training_sample(docs, labels, F.lit(True), most_bytes=3000)
+    assert sorted(sample["_text"].to_pylist()) == sorted(text for i, text, _ in rows if i % 10 >= 2)
+    with pytest.raises(ValueError, match="lacks a class"):
+        toxicity.fit_toxicity(docs, labels, most_bytes=10)
+    assert not toxicity.fit_toxicity(docs, labels.filter("toxic = 0")).weights.any()
