@@ -15,6 +15,7 @@ from starload.llm.repeated_strings import remove_repeated_strings
 from starload.llm.sharding import even_tree, shard_rows
 from starload.llm.token_totals import commit_changes, token_totals
 from starload.llm.toxicity import fit_toxicity, score_toxicity
+from starload.llm.web_archives import base32_sha1, follow_revisits, read_records, write_archives
 from starload.session import new_run_dir
 from starload.sources.landed import read_table
 
@@ -87,3 +88,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     and the number of shards decide."""
     placed = shard_rows(read_table(spark, folder, "documents"), even_tree(SHARDS), even_tree(SHARDS + 1))
     return placed.withColumn("law", F.lit("key"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from archives that keep equal payloads once."""
+    path = new_run_dir(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), path)
+    records = read_records(spark, path).withColumns(
+        {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": base32_sha1(F.col("payload"))})
+    read = follow_revisits(records.drop("payload").checkpoint(), "payload_bytes", "payload_digest")
+    number = {c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long") for c in ("record_id", "refers_to")}
+    return read.select(number["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                       number["refers_to"].alias("refers_to"))
