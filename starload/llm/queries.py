@@ -10,6 +10,7 @@ from starload.llm.fingerprints import compare_neighbours
 from starload.llm.near_sets import Likeness, link_alike
 from starload.llm.packing import pack_documents
 from starload.llm.passages import recurring_passages
+from starload.llm.phrases import collocations
 from starload.llm.quality import judge_quality
 from starload.llm.repeated_strings import remove_repeated_strings
 from starload.llm.sharding import even_tree, shard_rows
@@ -100,3 +101,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     number = {c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long") for c in ("record_id", "refers_to")}
     return read.select(number["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                        number["refers_to"].alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The firmest phrases of two and three words in each language."""
+    return collocations(read_table(spark, folder, "documents").select("text", "lang"))
