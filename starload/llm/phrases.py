@@ -1,20 +1,19 @@
 """Frequent phrases of a corpus and how firmly their words hold together.
 
 Phrases are mined as Toivonen proposed. A sample of the texts proposes words and
-phrases. One pass over all texts then counts, exactly, every phrase whose parts
-(the phrase without its last and without its first word) were proposed: the
-proposals that have parts and their border. A phrase in the border that turns
-out to be frequent was missed by the sample, so longer phrases around it may
-have been missed too. It joins the proposals, and another pass counts what that
-lets in. When no such phrase is left, every frequent phrase has been counted;
-phrases of three words need three passes at most.
-
-The proposals are held as a table of bits of fixed size, in which each phrase
-sets two. A phrase whose bits happen to be set is counted for nothing and does
-no harm, so the table bounds memory and never the result.
-
-Texts are counted in blocks by hashes of 64 bits; the counts of all blocks then
-meet under the phrases themselves.
+phrases. A pass over all texts then counts every phrase whose parts (the phrase
+without its last and without its first word) were proposed: the proposals and
+their border. A phrase in the border that turns out to be frequent was missed by
+the sample, so longer phrases around it may have been missed too. It joins the
+proposals, and another pass counts what that lets in. When no such phrase is
+left, every frequent phrase has been seen; with phrases of three words that takes
+three passes at most. These passes count phrases by hashes of 64 bits, which are
+small and quickly summed. The last pass counts the frequent ones once more under
+their own text, so hashes decide what is looked at and never what is returned.
+
+Proposed and frequent phrases are each held as a table of bits of fixed size, in
+which a phrase sets two. A phrase whose bits happen to be set is counted for
+nothing and does no harm, so the table bounds memory and never the result.
 """
 
 from __future__ import annotations
@@ -30,96 +29,112 @@ from starload.llm.text_arrays import SPACE, batches, mix, prefix_hashes, span_ha
 from starload.session import work_root
 
 LONGEST = 3
-#: Share of the texts that proposes phrases.
-SAMPLE = 0.1
-#: Bits in the table of proposals, as a power of two.
+#: Share of the texts that proposes phrases, and the share of the occurrences
+#: expected there of a phrase that is just frequent which a proposal needs.
+SAMPLE, LOWERED = 0.25, 0.8
+#: Bits in a table of phrases, as a power of two.
 TABLE_BITS = 26
 SALTS = 64
 PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 SMALL = np.arange(256, dtype=np.uint8)
 SMALL[65:91] += 32
-COUNTS = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("hash", pa.int64()),
-                    ("a", pa.int64())])
+HASHED = pa.schema([("words", pa.int32()), ("hash", pa.int64()), ("a", pa.int64())])
+NAMED = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("a", pa.int64())])
 
 
-def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     own = np.uint64((1 << TABLE_BITS) - 1)
-    return hashes & own, hashes >> np.uint64(32) & own
+    first, second = (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)
+                     for slot in (hashes & own, hashes >> np.uint64(32) & own))
+    return (first & second).astype(bool)
 
 
-def _proposed(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    first, second = (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) for slot in _slots(hashes))
-    return (first & second).astype(bool)
+class _Block:
+    """The words of some texts of one language, and hashes of their phrases."""
+
+    def __init__(self, lang: str, texts: pa.Array):
+        self.data, offsets = text_buffer(texts)
+        self.start, self.end, first = word_spans(self.data, offsets, SPACE | PUNCTUATION)
+        self.piece = np.cumsum(PUNCTUATION[self.data], dtype=np.int32)[self.start] + np.repeat(
+            np.arange(len(texts), dtype=np.int32), np.diff(first))
+        seed = np.frombuffer(lang.encode().ljust(8)[:8], np.uint64)
+        self.words = span_hashes(prefix_hashes(self.data, fold_case=True), self.start, self.end) ^ mix(seed)
+
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the hash of the phrase at every word, whether it
+        stays in one piece of text, and the hashes of all phrases one word shorter."""
+        hashes = parts = self.words
+        for n in range(1, min(longest, len(self.words)) + 1):
+            if n > 1:
+                parts = hashes
+                hashes = mix(parts[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[n - 1:])
+            yield n, hashes, self.piece[:len(hashes)] == self.piece[n - 1:], parts
+
+    def strings(self, at: np.ndarray, n: int) -> pa.Array:
+        """The phrases of ``n`` words that begin at the words ``at``, with single spaces."""
+        own = (at[:, None] + np.arange(n)).ravel()
+        sizes = self.end[own] - self.start[own] + 1
+        place = np.cumsum(sizes) - sizes
+        source = np.arange(sizes.sum()) + np.repeat(self.start[own] - place, sizes)
+        text = SMALL[self.data[np.minimum(source, len(self.data) - 1)]]
+        text[place + sizes - 1] = 32
+        offsets = np.append(place[::n], len(text)).astype(np.int32)
+        return pc.utf8_rtrim(pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(text)), " ")
+
+
+def _blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Block]]:
+    for batch in parts:
+        for lang in batch["lang"].unique().to_pylist():
+            for _, texts in batches(batch["text"].filter(pc.equal(batch["lang"], lang)), 4 << 20):
+                yield lang, _Block(lang, texts)
+
+
+def _hash_counter(longest: int, allowed=None, before=None):
+    """Count phrases by hash, if their parts are in the table ``allowed`` and
+    were not both in the table ``before``. Single words count without ``before``."""
+    def let_in(table, parts: np.ndarray) -> np.ndarray:
+        known = _has(table.value, parts)
+        return known[:-1] & known[1:]
 
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in _blocks(parts):
+            for n, hashes, counted, shorter in block.phrases(longest):
+                if n == 1 and before is not None:
+                    continue
+                if n > 1 and allowed is not None:
+                    counted &= let_in(allowed, shorter)
+                    if before is not None:
+                        counted &= ~let_in(before, shorter)
+                different, times = np.unique(hashes[counted], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(times), n, np.int32)), pa.array(different.view(np.int64)),
+                                                  pa.array(times)], schema=HASHED)
+
+    return run
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All words in small letters with one space after each, where each starts
-    and ends in that, and the number of its piece of text."""
-    data, offsets = text_buffer(texts)
-    start, end, first = word_spans(data, offsets, SPACE | PUNCTUATION)
-    piece = np.cumsum(PUNCTUATION[data])[start] + np.repeat(np.arange(len(texts)), np.diff(first))
-    sizes = end - start + 1
-    at = np.cumsum(sizes) - sizes
-    source = np.arange(sizes.sum()) + np.repeat(start - at, sizes)
-    plain = SMALL[data[np.minimum(source, len(data) - 1)]]
-    plain[at + sizes - 1] = 32
-    return plain, at, at + sizes - 1, piece
-
-
-def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    sizes = end - start
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    source = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], sizes)
-    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data[source]))
-
-
-def _counter(longest: int, allowed, before):
-    """Count phrases of up to ``longest`` words whose parts are in the table
-    ``allowed`` and were not both in ``before``. Without ``allowed``, all count;
-    with ``before``, single words don't."""
-    def count(lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        data, start, end, piece = _words(texts)
-        sums, seed = prefix_hashes(data), mix(np.frombuffer(lang.encode().ljust(8)[:8], np.uint64).copy())
-        if before is None:
-            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((lang, 0, "", 0, len(start)), COUNTS)],
-                                             schema=COUNTS)
-        parts = None
-        for n in range(1, min(longest, len(start)) + 1):
-            own = np.arange(len(start) - n + 1)
-            hashes = mix(span_hashes(sums, start[own], end[own + n - 1]) + seed)
-            counted = piece[own] == piece[own + n - 1]
-            if n == 1:
-                counted &= before is None
-            elif allowed is not None:
-                known = _proposed(allowed.value, parts)
-                counted &= known[:-1] & known[1:]
-                if before is not None:
-                    known = _proposed(before.value, parts)
-                    counted &= ~(known[:-1] & known[1:])
-            parts = hashes
-            at = np.flatnonzero(counted)
-            different, where, times = np.unique(hashes[at], return_index=True, return_counts=True)
-            at = at[where]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]).take(pa.array(np.zeros(len(at), np.int32))), pa.array(np.full(len(at), n, np.int32)),
-                 _strings(data, start[at], end[at + n - 1]), pa.array(different.view(np.int64)), pa.array(times)], schema=COUNTS)
 
+def _namer(longest: int, frequent):
+    """Count the phrases in the table ``frequent`` by their text, and all words."""
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
-            for lang in batch["lang"].unique().to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for _, part in batches(texts, 4 << 20):
-                    yield from count(lang, part)
+        for lang, block in _blocks(parts):
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((lang, 0, "", len(block.words)), NAMED)],
+                                             schema=NAMED)
+            for n, hashes, whole, _ in block.phrases(longest):
+                at = np.flatnonzero(whole & _has(frequent.value, hashes))
+                _, where, times = np.unique(hashes[at], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(where)), pa.array(np.full(len(where), n, np.int32)), block.strings(at[where], n),
+                     pa.array(times)], schema=NAMED)
 
     return run
 
 
 def _table(phrases: DataFrame) -> np.ndarray:
     """The bits that the column ``hash`` sets, gathered in the cluster."""
-    slots = [F.col("hash").bitwiseAND((1 << TABLE_BITS) - 1), F.shiftright("hash", 32).bitwiseAND((1 << TABLE_BITS) - 1)]
-    one = F.explode(F.array(*slots)).alias("slot")
+    own = (1 << TABLE_BITS) - 1
+    slots = F.array(F.col("hash").bitwiseAND(own), F.shiftright("hash", 32).bitwiseAND(own))
     bits = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    rows = phrases.select(one).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    rows = (phrases.select(F.explode(slots).alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+            .agg(F.bit_or(bits).alias("bits")).toArrow())
     table = np.zeros(1 << TABLE_BITS - 6, np.uint64)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return table
@@ -138,24 +153,25 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = LONGEST, s
     """
     spark = docs.sparkSession
     work_root(spark)
+    share = spark.sparkContext.broadcast
     own = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    schema = "lang string, words int, phrase string, hash long, a long"
 
-    def counted(rows: DataFrame, length: int, allowed=None, before=None) -> DataFrame:
-        found = rows.mapInArrow(_counter(length, allowed, before), schema)
-        return found.groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a"), F.max("hash").alias("hash"))
+    def counted(rows: DataFrame, enough: int, *tables) -> DataFrame:
+        hashed = rows.mapInArrow(_hash_counter(longest, *tables), "words int, hash long, a long")
+        return hashed.groupBy("hash").agg(F.sum("a").alias("a"), F.max("words").alias("words")).filter(F.col("a") >= enough)
 
-    drawn = own.sample(sample, 7).mapInArrow(_counter(longest - 1, None, None), schema)
-    table = _table(drawn.filter("words > 0"))
-    found, before = None, None
+    proposed = share(_table(counted(own.sample(sample, 7), max(1, int(LOWERED * sample * least)))))
+    before, frequent = None, np.zeros(1 << TABLE_BITS - 6, np.uint64)
     while True:
-        allowed = spark.sparkContext.broadcast(table)
-        passed = counted(own, longest, allowed, before).filter((F.col("a") >= least) | (F.col("words") == 0)).checkpoint()
-        found = passed if found is None else found.unionByName(passed)
-        more = table | _table(passed.filter(F.col("words").between(1, longest - 1)))
-        if np.array_equal(more, table):
-            return found.drop("hash")
-        before, table = allowed, more
+        passed = counted(own, least, proposed, before).checkpoint()
+        frequent |= _table(passed)
+        more = proposed.value | _table(passed.filter(F.col("words") < longest))
+        if np.array_equal(more, proposed.value):
+            break
+        before, proposed = proposed, share(more)
+    named = own.mapInArrow(_namer(longest, share(frequent)), "lang string, words int, phrase string, a long")
+    return (named.groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a"))
+            .filter((F.col("a") >= least) | (F.col("words") == 0)).checkpoint())
 
 
 def _parts(longest: int) -> Column:
@@ -177,7 +193,8 @@ def _best(rows: DataFrame, most: int) -> DataFrame:
         F.col("rank") <= most)
 
 
-def collocations(docs: DataFrame, least: int = 10, longest: int = LONGEST, most: int = 2000, sample: float = SAMPLE) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 10, longest: int = LONGEST, most: int = 2000,
+                 sample: float = SAMPLE) -> DataFrame:
     """The ``most`` firmest phrases of each language in ``docs`` (``text, lang``).
 
     Returns ``lang, rank, phrase, a, l, r, n, score``. A phrase that occurs ``a``
@@ -194,7 +211,8 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = LONGEST, most:
     cuts = (phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
             .withColumn("left", F.expr("substring_index(phrase, ' ', k)"))
             .withColumn("right", F.expr("substring(phrase, char_length(left) + 2)")))
-    sides = (cuts.join(counts.toDF("lang", "left", "l"), ["lang", "left"]).join(counts.toDF("lang", "right", "r"), ["lang", "right"]))
+    sides = (cuts.join(counts.toDF("lang", "left", "l"), ["lang", "left"])
+             .join(counts.toDF("lang", "right", "r"), ["lang", "right"]))
     exact = {c: F.col(c).cast("decimal(19,0)") for c in "alr"}
     score = F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * exact["a"] * exact["a"], exact["l"] * exact["r"])
     weakest = (sides.withColumn("score", score).groupBy("lang", "phrase", "a")
