@@ -7,9 +7,11 @@ estimated by counting bits and correcting for chance agreement. Pairs that may
 reach the threshold are confirmed on their whole sets.
 
 Texts with equal sets are one class from the start. In a bucket of texts with a
-common band key, each member is first compared with one pivot; only members
-that stay apart after that are compared with one another, in blocks, so a large
-group of copies costs in proportion to its size.
+common band key, each member is first compared with one pivot. Members that stay
+apart after that are dealt into blocks, and blocks with likely pairs between them
+meet in one task, which compares whole sets and returns only links that join two
+groups. A block gives fewer links than it has members, so a large group of copies
+costs no more than its size in rows, and no group is left apart.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ from starload.session import work_root
 MINIMA = 512
 BANDED = 128
 LOW_BITS = 4
+#: Most members of a block, and about the most word runs.
 BLOCK = 256
+BLOCK_RUNS = 1 << 20
 #: Most chance that a pair just at the threshold shares no band.
 MISSED = 1e-6
 _A = np.random.default_rng(11).integers(0, 1 << 32, (2, MINIMA), dtype=np.uint32) | np.array([[1], [0]], np.uint32)
@@ -135,10 +139,9 @@ def alike(like: Likeness):
     @F.arrow_udf("boolean")
     def confirmed(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        step = 256
-        for at in range(0, len(left), step):
-            a, first_a = shingle_sets(left.slice(at, step), like.words)
-            b, first_b = shingle_sets(right.slice(at, step), like.words)
+        for at, part in batches(left):
+            a, first_a = shingle_sets(part, like.words)
+            b, first_b = shingle_sets(right.slice(at, len(part)), like.words)
             for i in range(len(first_a) - 1):
                 x, y = a[first_a[i]:first_a[i + 1]], b[first_b[i]:first_b[i + 1]]
                 both = len(x) + len(y) - len(np.union1d(x, y))
@@ -156,25 +159,87 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
     return joined.filter(alike(like)("text_a", "text_b")).select("a", "b").checkpoint()
 
 
-def _within_blocks(like: Likeness):
-    """Candidate pairs between two blocks of one bucket's members."""
+def _planes(signatures: pa.ChunkedArray) -> np.ndarray:
+    return np.array(signatures.to_pylist(), np.int64).view(np.uint64).reshape(len(signatures), LOW_BITS, -1)
+
+
+def _likely(planes: np.ndarray, one: int, others: np.ndarray, like: Likeness) -> np.ndarray:
+    """Those of ``others`` whose signatures let them be alike with ``one``."""
+    differing = np.bitwise_or.reduce(planes[others] ^ planes[one], axis=1)
+    return others[MINIMA - np.bitwise_count(differing).sum(axis=1, dtype=np.int64) >= like.least_matches]
+
+
+def _sides(table: pa.Table, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    side = table["side"].to_numpy()
+    return np.flatnonzero(side == 0), np.flatnonzero(side == (0 if same else 1))
+
+
+def _meeting_homes(like: Likeness):
+    """The home blocks that have a likely pair between two parts of one bucket."""
+    def compare(table: pa.Table) -> pa.Table:
+        home, group, planes = table["home"].to_numpy(), table["component"].to_numpy(), _planes(table["signature"])
+        left, right = _sides(table, table["part"][0].as_py() == table["other"][0].as_py())
+        met: set[tuple[int, int]] = set()
+        for i in left:
+            for h in np.unique(home[_likely(planes, i, right[group[right] != group[i]], like)]).tolist():
+                met.add((min(h, int(home[i])), max(h, int(home[i]))))
+        return pa.table({"x": pa.array([x for x, _ in met], pa.int64()), "y": pa.array([y for _, y in met], pa.int64())})
+
+    return compare
+
+
+def _joining_links(like: Likeness):
+    """Links between alike texts of two home blocks, as few as join their groups."""
     def compare(table: pa.Table) -> pa.Table:
-        ids, group = table["id"].to_numpy(), table["component"].to_numpy()
-        side, same = table["side"].to_numpy(), table["block"][0].as_py() == table["other"][0].as_py()
-        planes = np.array(table["signature"].to_pylist(), np.int64).view(np.uint64).reshape(len(ids), LOW_BITS, -1)
-        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == (0 if same else 1))
-        found: list[np.ndarray] = []
+        ids, planes = table["id"].to_numpy(), _planes(table["signature"])
+        runs, first = shingle_sets(table["text"].combine_chunks(), like.words)
+        names, group = np.unique(table["component"].to_numpy(), return_inverse=True)
+        left, right = _sides(table, same := table["x"][0].as_py() == table["y"][0].as_py())
+        links = []
         for i in left:
-            differing = np.bitwise_or.reduce(planes[right] ^ planes[i], axis=1)
-            agree = MINIMA - np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
-            hit = right[(agree >= like.least_matches) & (group[right] != group[i])]
-            found.append(np.stack([np.minimum(ids[hit], ids[i]), np.maximum(ids[hit], ids[i])]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+            own = runs[first[i]:first[i + 1]]
+            others = right[(group[right] != group[i]) & ((right > i) | (not same))]
+            for j in _likely(planes, i, others, like):
+                if group[i] == group[j]:
+                    continue
+                theirs = runs[first[j]:first[j + 1]]
+                small, large = (own, theirs) if len(own) < len(theirs) else (theirs, own)
+                both = np.count_nonzero(large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small)
+                if 100 * both >= like.percent * (len(own) + len(theirs) - both):
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return compare
 
 
+def _links_apart(apart: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
+    """Links between alike members of buckets that hold several groups. ``apart``
+    has ``bucket, members, id, n_shingles, signature, component``."""
+    mixed = (apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("bucket"))
+    rest = apart.join(mixed, "bucket")
+    # Each text is at home in one block of its largest bucket, which bounds a block's members and their words.
+    largest = rest.groupBy("id").agg(F.max(F.struct("members", "bucket")).alias("top"), F.first("n_shingles").alias("n"))
+    room = largest.groupBy("top.bucket").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_RUNS)).alias("blocks"))
+    homes = (largest.withColumn("bucket", F.col("top.bucket")).join(room, "bucket")
+             .select("id", F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "blocks")).alias("home")))
+
+    parts = F.ceil(F.col("members") / BLOCK).cast("int")
+    dealt = (rest.join(homes, "id").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select("bucket", F.least("part", "with").alias("part"), F.greatest("part", "with").alias("other"),
+                     (F.col("part") > F.col("with")).cast("int").alias("side"), "home", "component", "signature"))
+    meetings = dealt.groupBy("bucket", "part", "other").applyInArrow(_meeting_homes(like), "x long, y long").distinct()
+    seats = meetings.select("x", "y", F.explode(F.when(F.col("x") == F.col("y"), F.array(F.lit(0)))
+                                                .otherwise(F.array(F.lit(0), F.lit(1)))).alias("side"))
+    members = (rest.select("id", "component", "signature").dropDuplicates(["id"]).join(homes, "id").join(texts, "id"))
+    return (seats.withColumn("home", F.when(F.col("side") == 0, F.col("x")).otherwise(F.col("y"))).join(members, "home")
+            .select("x", "y", "side", "id", "component", "signature", "text")
+            .groupBy("x", "y").applyInArrow(_joining_links(like), "a long, b long"))
+
+
 def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group the rows of ``docs`` whose texts are alike, directly or through others.
 
@@ -188,12 +253,12 @@ def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str =
     own = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     drawn = own.select("id", sketches(like)("text").alias("s")).select("id", "s.*").checkpoint()
     classes = (drawn.filter("id is not null and digest is not null").groupBy("digest")
-               .agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"),
-                    F.min_by("signature", "id").alias("signature")).checkpoint())
+               .agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"),
+                    F.min_by("bands", "id").alias("bands"), F.min_by("signature", "id").alias("signature")).checkpoint())
 
-    member = classes.select(F.col("first").alias("id"), "signature", F.explode("bands").alias("bucket"))
+    member = classes.select(F.col("first").alias("id"), "n_shingles", "signature", F.explode("bands").alias("bucket"))
     sizes = member.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = member.join(sizes, "bucket").select("bucket", "members", "id", "signature").checkpoint()
+    shared = member.join(sizes, "bucket").select("bucket", "members", "id", "n_shingles", "signature").checkpoint()
     # The original of many edited copies shares more bands than any copy does, so it makes the best pivot.
     popular = shared.groupBy("id").agg(F.sum("members").alias("popularity"))
     pivots = shared.join(popular, "id").groupBy("bucket").agg(F.max_by(
@@ -208,17 +273,7 @@ def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str =
     groups = connected_components(links)
     apart = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
-    mixed = (apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("bucket"))
-    rest = apart.join(mixed, "bucket")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (rest.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-             .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("bucket", F.least("block", "with").alias("block"), F.greatest("block", "with").alias("other"),
-                     (F.col("block") > F.col("with")).cast("int").alias("side"), "id", "component", "signature"))
-    pairs = (dealt.groupBy("bucket", "block", "other").applyInArrow(_within_blocks(like), "a long, b long")
-             .distinct().join(stars, ["a", "b"], "left_anti"))
-    groups = connected_components(links.unionByName(_confirmed(pairs, texts, like)))
+    groups = connected_components(links.unionByName(_links_apart(apart, texts, like).checkpoint()))
 
     named = (classes.select("digest", "first").join(groups, F.col("first") == F.col("node"), "left")
              .select("digest", F.coalesce("component", "first").alias("component_id")))
