@@ -155,7 +155,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE, key: st
                   ids: bool = False) -> DataFrame:
     """One row per piece: ``key``, ``piece``, ``start``, ``length`` and
     ``ids_crc32``, and with ``ids`` the packed ids themselves. A document is its
-    text's tokens and one closing id; a null text has the closing id alone."""
+    text's tokens and one closing id; a null text has the closing id alone. All
+    pieces but the first are ``room`` ids long."""
     kind = "array<struct<piece int, start long, length long, ids_crc32 long" + ", ids binary" * ids + ">>"
 
     @F.arrow_udf(kind)
@@ -165,8 +166,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE, key: st
         for value in texts:
             packed = own.encode(value.as_py() or "") + close
             document = []
-            for start in range(0, len(packed), 4 * room):
-                part = packed[start:start + 4 * room]
+            short = len(packed) % (4 * room)  # what fills no whole piece comes first
+            for start in sorted({0, *range(short, len(packed), 4 * room)}):
+                part = packed[start:short if start < short else start + 4 * room]
                 document.append({"piece": len(document), "start": start // 4, "length": len(part) // 4,
                                  "ids_crc32": zlib.crc32(part)} | ({"ids": part} if ids else {}))
             rows.append(document)

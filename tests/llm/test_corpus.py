@@ -146,6 +146,7 @@ def test_packing(docs, empty, texts):
         assert r["offset"] == filled.get(r["sequence_id"], 0) and r["ids_crc32"] == zlib.crc32(r["ids"])
         filled[r["sequence_id"]] = r["offset"] + r["length"]
         ids.setdefault(r["doc_id"], {})[r["start"]] = bytes(r["ids"])
+        assert r["length"] == 64 or r["piece"] == r["start"] == 0
     own = bpe.codec(path)
     assert {k: b"".join(p for _, p in sorted(v.items())) for k, v in ids.items()} == {
         k: own.encode(t or "") + b"\0\0\0\0" for k, t in texts.items()}
