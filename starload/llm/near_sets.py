@@ -213,31 +213,31 @@ def _joining_links(like: Likeness):
     return compare
 
 
-def _links_apart(apart: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
+def _links_apart(apart: DataFrame, classes: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     """Links between alike members of buckets that hold several groups. ``apart``
-    has ``bucket, members, id, n_shingles, signature, component``."""
+    has ``bucket, members, id, component``; ``classes`` has ``id, n_shingles, signature``."""
     mixed = (apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("bucket"))
-    rest = apart.join(mixed, "bucket")
+    rest = apart.join(mixed, "bucket").checkpoint()
     # Each text is at home in one block of its largest bucket, which bounds a block's members and their words.
-    largest = rest.groupBy("id").agg(F.max(F.struct("members", "bucket")).alias("top"), F.first("n_shingles").alias("n"))
-    room = largest.groupBy("top.bucket").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_RUNS)).alias("blocks"))
-    homes = (largest.withColumn("bucket", F.col("top.bucket")).join(room, "bucket")
-             .select("id", F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "blocks")).alias("home")))
+    largest = rest.groupBy("id", "component").agg(F.max(F.struct("members", "bucket")).alias("top")).select(
+        "id", "component", "top.bucket").join(classes, "id")
+    room = largest.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_RUNS)).alias("blocks"))
+    members = largest.join(room, "bucket").select(
+        "id", "component", "signature", F.xxhash64("bucket", F.pmod(F.xxhash64("id"), "blocks")).alias("home")).checkpoint()
 
     parts = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (rest.join(homes, "id").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    dealt = (rest.drop("component").join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
              .select("bucket", F.least("part", "with").alias("part"), F.greatest("part", "with").alias("other"),
                      (F.col("part") > F.col("with")).cast("int").alias("side"), "home", "component", "signature"))
     meetings = dealt.groupBy("bucket", "part", "other").applyInArrow(_meeting_homes(like), "x long, y long").distinct()
     seats = meetings.select("x", "y", F.explode(F.when(F.col("x") == F.col("y"), F.array(F.lit(0)))
                                                 .otherwise(F.array(F.lit(0), F.lit(1)))).alias("side"))
-    members = (rest.select("id", "component", "signature").dropDuplicates(["id"]).join(homes, "id").join(texts, "id"))
-    return (seats.withColumn("home", F.when(F.col("side") == 0, F.col("x")).otherwise(F.col("y"))).join(members, "home")
-            .select("x", "y", "side", "id", "component", "signature", "text")
-            .groupBy("x", "y").applyInArrow(_joining_links(like), "a long, b long"))
+    return (seats.withColumn("home", F.when(F.col("side") == 0, F.col("x")).otherwise(F.col("y")))
+            .join(members.join(texts, "id"), "home").select("x", "y", "side", "id", "component", "signature", "text")
+            .groupBy("x", "y").applyInArrow(_joining_links(like), "a long, b long").checkpoint())
 
 
 def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,9 +256,9 @@ def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str =
                .agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"),
                     F.min_by("bands", "id").alias("bands"), F.min_by("signature", "id").alias("signature")).checkpoint())
 
-    member = classes.select(F.col("first").alias("id"), "n_shingles", "signature", F.explode("bands").alias("bucket"))
+    member = classes.select(F.col("first").alias("id"), "signature", F.explode("bands").alias("bucket"))
     sizes = member.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = member.join(sizes, "bucket").select("bucket", "members", "id", "n_shingles", "signature").checkpoint()
+    shared = member.join(sizes, "bucket").select("bucket", "members", "id", "signature").checkpoint()
     # The original of many edited copies shares more bands than any copy does, so it makes the best pivot.
     popular = shared.groupBy("id").agg(F.sum("members").alias("popularity"))
     pivots = shared.join(popular, "id").groupBy("bucket").agg(F.max_by(
@@ -271,9 +271,10 @@ def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str =
     links = _confirmed(stars, texts, like)
 
     groups = connected_components(links)
-    apart = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    apart = (shared.select("bucket", "members", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
-    groups = connected_components(links.unionByName(_links_apart(apart, texts, like).checkpoint()))
+    signed = classes.select(F.col("first").alias("id"), "n_shingles", "signature")
+    groups = connected_components(links.unionByName(_links_apart(apart, signed, texts, like)))
 
     named = (classes.select("digest", "first").join(groups, F.col("first") == F.col("node"), "left")
              .select("digest", F.coalesce("component", "first").alias("component_id")))
