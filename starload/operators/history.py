@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from starload.functions import null_safe_differs, whole_seconds_between
 from starload.operators import sequence
 from starload.schemas import ARRIVAL_ORDER, WIRE_FIELDS
-from starload.sources.topic_folder import BATCH_COLUMN, write_batch
+from starload.sources.topic_folder import (
+    BATCH_COLUMN, fold_batches, live_batches, path_exists, read_batches, write_batch,
+)
 
 # Attributes whose change starts a new profile version.
 TRACKED_FIELDS: tuple[str, ...] = (
@@ -64,7 +66,20 @@ def merge_latest(table_path: str, decoded_batch: DataFrame, batch_id: int) -> bo
 
 
 def read_latest(spark, table_path: str) -> DataFrame:
-    return fold_latest(spark.read.parquet(table_path).drop(BATCH_COLUMN))
+    return fold_latest(read_batches(spark, table_path).drop(BATCH_COLUMN))
+
+
+def compact_latest(spark, table_path: str) -> bool:
+    """Fold the merge log into one row per user. Later merges go on from there,
+    and merging a folded batch again still changes nothing."""
+    arrival = F.struct(*[F.col(f"_latest.{c}") for c in ARRIVAL_ORDER])
+
+    def one_per_user(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("user_id").agg(
+            F.max_by("_latest", arrival).alias("_latest"), F.sum("messages").cast("bigint").alias("messages"),
+            F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+
+    return fold_batches(spark, table_path, live_batches(spark, table_path), one_per_user)
 
 
 def _changed(names: tuple[str, ...] | list[str]) -> Column:
@@ -190,7 +205,6 @@ def merge_history(table_path: str, archive: DataFrame, batch: DataFrame, batch_i
 
 def _current_versions(spark, table_path: str) -> DataFrame | None:
     """Newest row per (user, version) of a history log, hidden columns kept."""
-    from starload.sources.topic_folder import path_exists
     if not path_exists(spark, table_path):
         return None
     log = spark.read.parquet(table_path)

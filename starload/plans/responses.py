@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starload.functions import utc_day
-from starload.operators import quality, responses
+from starload.operators import json_shape, quality, responses
 from starload.schemas import REQUIRED_FIELDS, WIRE_FIELDS
 from starload.sources.landed import read_responses
 
@@ -108,3 +108,13 @@ def valid_profiles(spark: SparkSession, folder: str, as_of_year: int = AS_OF_YEA
     28 fields)."""
     checked = _outcomes(spark, folder, as_of_year)
     return checked.filter(F.col("reject_reason").isNull()).select("response_id", "fetched_at", *WIRE_FIELDS)
+
+
+def response_schema_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field path and JSON type in landed responses, with the number of
+    responses that have it and when it was first and last seen. A path or type
+    that appears or ends tells of a change in the API."""
+    documents = json_shape.json_paths(responses.parse_documents(read_responses(spark, folder)).filter("is_object"),
+                                      ["response_id", "fetched_at"])
+    return documents.groupBy("path", "json_type").agg(
+        F.count(F.lit(1)).alias("responses"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from starload.functions import char_length, null_safe_differs, utc_day, utc_hour, whole_seconds_between
 from starload.operators import messages, sequence
 from starload.schemas import CONTACT, PROFILE_TOPIC, REPORT_ORDER
+from starload.session import new_run_dir
 from starload.sources.landed import distinct_positions, read_stored, read_table, read_topic
+from starload.sources.versions import publish_tables, read_current
 
 POSITION = ("partition", "offset", "timestamp")
 
@@ -97,17 +99,13 @@ def late_messages(spark: SparkSession, folder: str, lateness_seconds: int = 3600
 def dedupe_landed_messages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Compact the landed topic so each position holds one row.
 
-    The compacted rows are written to a new version folder under ``target``
-    (a fresh folder under the work root when not given); a ``_CURRENT``
-    marker naming that version is written only after the data write has
-    committed, so readers following the marker never see a partial version.
-    The old version is left in place.
+    The compacted topic becomes the current version of the table ``topic`` under
+    ``target`` (a fresh folder under the work root when not given) once it is
+    complete, so readers never see a partial one. The old version is left in place.
     """
-    from starload.sources.topic_folder import current_version, publish_version
-    rows = distinct_positions(read_table(spark, folder, "topic_messages"))
-    path = publish_version(spark, rows, target, label="topic-compacted")
-    root = path.rsplit("/v=", 1)[0]
-    return spark.read.parquet(current_version(spark, root))
+    root = target or new_run_dir(spark, "topic-compacted")
+    publish_tables(spark, root, {"topic": distinct_positions(read_table(spark, folder, "topic_messages"))})
+    return read_current(spark, root, "topic")
 
 
 # ----------------------------------------------------------------- payloads

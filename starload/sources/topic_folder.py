@@ -1,43 +1,90 @@
-"""Folder-backed sinks: a message topic stand-in, batch-tagged tables and
-versioned folders.
+"""Folder-backed sinks: a message topic stand-in and batch-tagged tables.
 
 All writes are replay-safe. A micro-batch writes into its own
 ``batch_id=<n>`` sub-folder; a sub-folder that holds a committed write
 (``_SUCCESS``) is never written again, so a batch replayed after a restart
 adds nothing. Readers of "earlier batches" filter on ``batch_id`` and so
 ignore whatever the current batch may already have written.
+
+Many small batches can be folded into one (``fold_batches``). The folded version
+lies in a hidden folder, and a manifest beside it switches readers to it and
+names the batches it replaces. Those count as committed for ever, even when
+their folders have been cleaned up.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starload.schemas import TOPIC_SCHEMA
-from starload.session import new_run_dir
+from starload.sources.versions import list_names, path_exists, read_manifest, write_manifest
 
 BATCH_COLUMN = "batch_id"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def batch_path(table_path: str, batch_id: int) -> str:
+    return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
+def batch_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
+    return (path_exists(spark, f"{batch_path(table_path, batch_id)}/_SUCCESS")
+            or _within(_folded(spark, table_path)[1], batch_id))
 
 
-def batch_path(table_path: str, batch_id: int) -> str:
-    return f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def _folded(spark: SparkSession, table_path: str) -> tuple[str | None, list[list[int]]]:
+    """Path of the folded version and the runs of batch ids in it."""
+    content = read_manifest(spark, f"{table_path.rstrip('/')}/_folded")[1]
+    return content.get("version"), content.get("batches", [])
 
 
-def batch_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{batch_path(table_path, batch_id)}/_SUCCESS")
+def _within(runs: list[list[int]], batch_id: int) -> bool:
+    return any(first <= batch_id <= last for first, last in runs)
+
+
+def _joined(runs: Iterable[list[int]]) -> list[list[int]]:
+    """Runs of batch ids in order, with neighbouring ones made one."""
+    out: list[list[int]] = []
+    for first, last in sorted(runs):
+        if out and first <= out[-1][1] + 1:
+            out[-1][1] = max(last, out[-1][1])
+        else:
+            out.append([first, last])
+    return out
+
+
+def live_batches(spark: SparkSession, table_path: str) -> list[int]:
+    """Ids of the committed batches that have not been folded, in order."""
+    runs = _folded(spark, table_path)[1]
+    found = [int(n.partition("=")[2]) for n in list_names(spark, table_path) if n.startswith(f"{BATCH_COLUMN}=")]
+    return sorted(n for n in found if not _within(runs, n)
+                  and path_exists(spark, f"{batch_path(table_path, n)}/_SUCCESS"))
+
+
+def fold_batches(spark: SparkSession, table_path: str, batches: Iterable[int],
+                 fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
+    """Replace ``batches`` of a table, and what was folded before, by one version.
+
+    ``fold`` gets their rows with ``batch_id`` and returns what is kept, in the
+    same columns; without it every row is kept. Readers see the old batches until
+    the new version is complete. False, and nothing changes, if none of the
+    batches is live. Batches that are still being written must not be given.
+    """
+    chosen = sorted(set(batches) & set(live_batches(spark, table_path)))
+    if not chosen:
+        return False
+    folder = f"{table_path.rstrip('/')}/_folded"
+    number, content = read_manifest(spark, folder)
+    runs = _joined([*content.get("batches", []), *([n, n] for n in chosen)])
+    rows = read_batches(spark, table_path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    version = f"{table_path.rstrip('/')}/_versions/{uuid.uuid4().hex}"
+    inside = reduce(Column.__or__, [F.col(BATCH_COLUMN).between(*run) for run in runs])
+    fold(rows.filter(inside)).write.parquet(version)
+    write_manifest(spark, folder, number, {"version": version, "batches": runs})
+    return True
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
@@ -65,7 +112,14 @@ def read_batches(spark: SparkSession, table_path: str, schema: str | None = None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(f"{schema}, {BATCH_COLUMN} BIGINT")
-    df = reader.parquet(table_path)
+    version, _ = _folded(spark, table_path)
+    if version is None:
+        df = reader.parquet(table_path)
+    else:
+        live = [batch_path(table_path, n) for n in live_batches(spark, table_path)]
+        df = reader.parquet(version)
+        if live:
+            df = df.unionByName(reader.option("basePath", table_path).parquet(*live))
     if before is not None:
         df = df.filter(F.col(BATCH_COLUMN) < F.lit(before))
     return df
@@ -94,26 +148,3 @@ def to_topic_rows(values: DataFrame, topic: str, batch_id: int, key: str | None
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a topic folder written by ``write_batch`` of topic rows."""
     return spark.read.schema(TOPIC_SCHEMA).parquet(path).select(*TOPIC_SCHEMA.fieldNames())
-
-
-def publish_version(spark: SparkSession, df: DataFrame, target: str | None, label: str) -> str:
-    """Write ``df`` as a new version under ``target`` and mark it current.
-
-    The version folder is written first; the marker in ``_versions`` is
-    written only after that write has committed. Returns the version path.
-    """
-    root = (target or new_run_dir(spark, label)).rstrip("/")
-    name = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"-{uuid.uuid4().hex[:8]}"
-    version = f"{root}/v={name}"
-    df.write.mode("errorifexists").parquet(version)
-    marker = spark.createDataFrame([(version,)], "path STRING").coalesce(1)
-    marker.write.mode("append").text(f"{root}/_versions")
-    return version
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Latest committed version under ``root`` (one value read back)."""
-    if not path_exists(spark, f"{root.rstrip('/')}/_versions"):
-        return None
-    row = spark.read.text(f"{root.rstrip('/')}/_versions").agg(F.max("value")).first()
-    return row[0] if row else None

@@ -82,7 +82,7 @@ class Warehouse:
 
     def read(self, spark: SparkSession, t: StarTable) -> DataFrame:
         """Current rows of a table, in its declared layout."""
-        return spark.read.schema(f"{_ddl(t)}, {BATCH_COLUMN} BIGINT").parquet(self.table(t)).select(*t.column_names)
+        return read_batches(spark, self.table(t), _ddl(t)).select(*t.column_names)
 
     def stored_keys(self, spark: SparkSession, t: StarTable, tag: int) -> DataFrame:
         """Keys that batches other than ``tag`` have stored."""
@@ -262,7 +262,7 @@ def outcome_totals(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
-def _seeded_warehouse(spark: SparkSession, folder: str, root: str, database: str | None = None) -> Warehouse:
+def seeded_warehouse(spark: SparkSession, folder: str, root: str, database: str | None = None) -> Warehouse:
     """A warehouse under ``root`` seeded with copies of the stored tables."""
     wh = Warehouse(f"{root}/warehouse")
     create_warehouse(spark, wh, {t.name: read_stored(spark, folder, t) for t in STAR_TABLES}, database=database)
@@ -281,7 +281,7 @@ def topic_to_warehouse(spark: SparkSession, folder: str, root: str | None = None
     """Stream the landed topic into a warehouse seeded with the stored tables
     and return the outcome counts per table."""
     root = root or new_run_dir(spark, "topic-to-warehouse")
-    wh = _seeded_warehouse(spark, folder, root, database=run_database(root))
+    wh = seeded_warehouse(spark, folder, root, database=run_database(root))
     run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint", max_files_per_trigger)
     register_batches(spark, run_database(root))
     return outcome_totals(spark, wh)
@@ -305,7 +305,7 @@ def warehouse_replay_restart(spark: SparkSession, folder: str, root: str | None
     its checkpoint until the input is read, then replay the whole input with a
     fresh checkpoint. Returns rows and distinct keys per table at the end."""
     root = root or new_run_dir(spark, "replay-restart")
-    wh = _seeded_warehouse(spark, folder, root)
+    wh = seeded_warehouse(spark, folder, root)
     topic = table_path(folder, "topic_messages")
     run_load(spark, topic, wh, f"{root}/checkpoint-1", max_files_per_trigger, stop_after_batches)
     run_load(spark, topic, wh, f"{root}/checkpoint-1", max_files_per_trigger)
@@ -351,7 +351,7 @@ def sink_failure_isolation(spark: SparkSession, folder: str, root: str | None =
     and how many rows were recorded as failed, with the error.
     """
     root = root or new_run_dir(spark, "sink-failure")
-    seeded = _seeded_warehouse(spark, folder, root)
+    seeded = seeded_warehouse(spark, folder, root)
     wh = Warehouse(seeded.root, {failing_table: f"{_unusable_location(spark, root)}/{failing_table}"})
     run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint")
     totals = outcome_totals(spark, wh)
@@ -377,7 +377,7 @@ def stream_fan_out(spark: SparkSession, folder: str, root: str | None = None,
     """All six tables loaded from one decoded stream; rows and distinct keys
     per table at the end."""
     root = root or new_run_dir(spark, "fan-out")
-    wh = _seeded_warehouse(spark, folder, root)
+    wh = seeded_warehouse(spark, folder, root)
     run_load(spark, table_path(folder, "topic_messages"), wh, f"{root}/checkpoint", max_files_per_trigger)
     return warehouse_state(spark, wh)
 
@@ -403,7 +403,7 @@ def warehouse_create(spark: SparkSession, folder: str, root: str | None = None,
     import uuid
     root = root or new_run_dir(spark, "warehouse")
     database = database or f"starload_{uuid.uuid4().hex[:12]}"
-    wh = _seeded_warehouse(spark, folder, root)
+    wh = seeded_warehouse(spark, folder, root)
     create_warehouse(spark, wh, database=database)
     parts = []
     for t in REPORT_ORDER:
