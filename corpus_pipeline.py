@@ -21,9 +21,19 @@ from starload.session import new_run_dir
 from starload.sources.landed import read_table
 
 
+#: Texts sent to a Python worker at a time. Both sides hold a batch in memory, and texts are long.
+BATCH = 1000
+
+
+def documents_in_batches(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+    return docs
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the folder's labels, calls
     clean. Empty and null texts have no toxic words and stay."""
+    docs = documents_in_batches(spark, docs)
     network = fit_toxicity(docs, read_table(spark, folder, "labels"))
     return score_toxicity(docs, network).filter("toxicity < 0.5").select(*docs.columns)
 
@@ -37,6 +47,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near copies. Documents without a key stay."""
+    docs = documents_in_batches(spark, docs)
     copies = (link_alike(docs, Likeness(words=5, percent=80)).filter("doc_id != component_id")
               .select("doc_id").distinct())
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -45,6 +56,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the strings of 100 bytes that occurred earlier.
     Documents of which nothing is left go."""
+    docs = documents_in_batches(spark, docs)
     cut = remove_repeated_strings(docs, whole_characters=True).filter("n_removed = 0 or length(kept) > 0")
     text = F.col("kept").cast("string")
     return cut.withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}).select(
@@ -53,7 +65,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' pieces and their places in sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(documents_in_batches(spark, docs), tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
