@@ -75,7 +75,8 @@ def write_archives(pages: DataFrame, path: str, captured: Column | None = None,
         F.date_format(F.current_timestamp() if captured is None else captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         base32_sha1(body).alias("payload_digest"), F.octet_length(body).cast("long").alias("payload_bytes"))
     headers = resolve_revisits(own.select("key", "payload_digest", "payload_bytes").distinct(), least_bytes)
-    dealt = own.join(headers, ["key", "payload_digest", "payload_bytes"]).dropDuplicates(["key", "payload_digest"])
+    page = ["key", "payload_digest", "payload_bytes"]
+    dealt = own.join(headers, page).dropDuplicates(page)
     again = F.col("refers_to").isNotNull()
 
     def line(name: str, value: Column | str) -> Column:
