@@ -56,12 +56,22 @@ def _joined(runs: Iterable[list[int]]) -> list[list[int]]:
     return out
 
 
+def _batch_ids(spark: SparkSession, table_path: str) -> list[int]:
+    return sorted(int(n.partition("=")[2]) for n in list_names(spark, table_path) if n.startswith(f"{BATCH_COLUMN}="))
+
+
 def live_batches(spark: SparkSession, table_path: str) -> list[int]:
     """Ids of the committed batches that have not been folded, in order."""
     runs = _folded(spark, table_path)[1]
-    found = [int(n.partition("=")[2]) for n in list_names(spark, table_path) if n.startswith(f"{BATCH_COLUMN}=")]
-    return sorted(n for n in found if not _within(runs, n)
-                  and path_exists(spark, f"{batch_path(table_path, n)}/_SUCCESS"))
+    return [n for n in _batch_ids(spark, table_path) if not _within(runs, n)
+            and path_exists(spark, f"{batch_path(table_path, n)}/_SUCCESS")]
+
+
+def missing_batches(spark: SparkSession, table_path: str, source: str) -> list[int]:
+    """Committed batches of ``source`` that the table lacks."""
+    runs, live = _folded(spark, table_path)[1], set(live_batches(spark, table_path))
+    return [n for n in _batch_ids(spark, source)
+            if n not in live and not _within(runs, n) and batch_committed(spark, source, n)]
 
 
 def fold_batches(spark: SparkSession, table_path: str, batches: Iterable[int],

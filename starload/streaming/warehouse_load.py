@@ -145,8 +145,7 @@ def checkpoint_epoch(spark: SparkSession, wh: Warehouse, checkpoint: str) -> int
 def _archive_new(batch: DataFrame, wh: Warehouse, tag: int) -> DataFrame:
     spark = batch.sparkSession
     if not batch_committed(spark, wh.archive, tag):
-        msgs = new_positions(batch.dropDuplicates(["partition", "offset"]), wh.archive, tag)
-        write_batch(decode_values(msgs, POSITION), wh.archive, tag)
+        write_batch(decode_values(new_positions(batch, wh.archive), POSITION), wh.archive, tag)
     return spark.read.parquet(batch_path(wh.archive, tag))
 
 
