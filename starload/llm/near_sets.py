@@ -256,9 +256,12 @@ def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str =
                .agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"),
                     F.min_by("bands", "id").alias("bands"), F.min_by("signature", "id").alias("signature")).checkpoint())
 
-    member = classes.select(F.col("first").alias("id"), "signature", F.explode("bands").alias("bucket"))
+    signed = classes.select(F.col("first").alias("id"), "n_shingles", "signature")
+    # Most band keys are nobody else's, so signatures join only those that are shared.
+    member = classes.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
     sizes = member.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = member.join(sizes, "bucket").select("bucket", "members", "id", "signature").checkpoint()
+    shared = (member.join(sizes, "bucket").join(signed.drop("n_shingles"), "id")
+              .select("bucket", "members", "id", "signature").checkpoint())
     # The original of many edited copies shares more bands than any copy does, so it makes the best pivot.
     popular = shared.groupBy("id").agg(F.sum("members").alias("popularity"))
     pivots = shared.join(popular, "id").groupBy("bucket").agg(F.max_by(
@@ -273,7 +276,6 @@ def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str =
     groups = connected_components(links)
     apart = (shared.select("bucket", "members", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
-    signed = classes.select(F.col("first").alias("id"), "n_shingles", "signature")
     groups = connected_components(links.unionByName(_links_apart(apart, signed, texts, like)))
 
     named = (classes.select("digest", "first").join(groups, F.col("first") == F.col("node"), "left")
