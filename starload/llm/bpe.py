@@ -31,9 +31,12 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import normalizers
 
 LEAF = 8192
 LONG_PIECE = 256
+#: The library's own composition of characters: Python's knows newer combining marks.
+COMPOSED = normalizers.NFC()
 WINDOW = 64
 #: Most pieces that a worker remembers.
 REMEMBERED = 200_000
@@ -190,7 +193,7 @@ class Codec:
         if self.suffix:  # these tokenizers compose and fold characters one by one, a final sigma too
             if text.isascii():
                 return self._joined(text.lower(), self.ascii_split)
-            return self._joined(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower(), self.split)
+            return self._joined(COMPOSED.normalize_str(text).replace("\u03a3", "\u03c3").lower(), self.split)
         if _has_long_piece(text):
             return self._joined(text, self.byte_split)
         return _packed(self.merges.encode_ordinary(text))
