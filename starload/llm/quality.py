@@ -2,9 +2,9 @@
 
 Instead of dropping a document when any rule fails, each rule votes for
 "clean", votes for "junk" or abstains. Expectation-maximisation over the
-table of vote patterns estimates how often each rule is right about clean and
-about junk documents, without labels, and every document gets the posterior
-probability of being clean. All of it is built-in column functions and small
+table of vote patterns estimates how often each rule does each of the three on
+clean and on junk documents, without labels, and every document gets the
+posterior probability of being clean. All of it is built-in column functions and small
 aggregates: ``m`` rules have at most ``3 ** m`` patterns, however many
 documents there are.
 """
@@ -25,6 +25,8 @@ PLAIN_END = r"\p{L}[.,]?(?![^\x20\x09-\x0D])"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+#: First guess of how often a rule votes clean (1), abstains (0) and votes junk (-1): on clean, on junk documents.
+START = {1: (0.3, 0.05), 0: (0.68, 0.65), -1: (0.02, 0.3)}
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "n_distinct_words", "n_plain_ends", "n_upper", "n_marks"]
 
@@ -115,42 +117,42 @@ def votes() -> dict[str, Column]:
 
 
 def _posterior(rules: list[str], model: dict) -> Column:
-    """Probability that a document is clean, given its votes."""
+    """Probability that a document is clean, given what each rule did. A vote
+    never counts against itself; an abstention counts for the class in which
+    the rule abstains more often."""
     odds = F.lit(math.log(model["clean"] / (1 - model["clean"])))
     for r in rules:
-        on_clean, on_junk = model[r]  # how often the rule is right when it votes
-        odds = odds + (F.when(F.col(r) == 1, math.log(on_clean / (1 - on_junk)))
-                       .when(F.col(r) == -1, math.log((1 - on_clean) / on_junk)).otherwise(0.0))
+        ratio = {vote: math.log(on_clean / on_junk) for vote, (on_clean, on_junk) in model[r].items()}
+        odds = odds + (F.when(F.col(r) == 1, max(ratio[1], 0.0)).when(F.col(r) == -1, min(ratio[-1], 0.0))
+                       .otherwise(ratio[0]))
     return 1 / (1 + F.exp(-odds))
 
 
 def fit_votes(voted: DataFrame, rules: list[str], rounds: int = 50) -> dict:
-    """Estimate the share of clean documents and each rule's accuracy on clean
-    and on junk documents by expectation-maximisation over vote patterns.
-    Accuracies stay between 0.55 and 0.99: a rule is better than a coin, and
-    never beyond doubt."""
+    """Estimate the share of clean documents and, for each rule, how often it
+    votes clean, abstains and votes junk on clean and on junk documents, by
+    expectation-maximisation over vote patterns. One imagined document of each
+    class and outcome keeps every chance above zero."""
     patterns = voted.groupBy(*rules).count().coalesce(1).checkpoint()
-    model: dict = {"clean": 0.8} | {r: (0.8, 0.8) for r in rules}
-    p, n = F.col("_clean"), F.col("count")
+    model: dict = {"clean": 0.8} | {r: dict(START) for r in rules}
+    clean, n = F.col("_clean"), F.col("count")
 
-    def total(weight: Column, at: Column) -> Column:
-        return F.coalesce(F.sum(F.when(at, n * weight)), F.lit(0.0))
+    def total(weight: Column) -> Column:
+        return F.coalesce(F.sum(n * weight), F.lit(0.0))
 
     for _ in range(rounds):
         sums = (patterns.withColumn("_clean", _posterior(rules, model))
-                .agg(total(p, F.lit(True)).alias("clean"), total(1 - p, F.lit(True)).alias("junk"),
-                     *[total(p, F.col(r) == 1).alias(f"{r}_hit") for r in rules],
-                     *[total(p, F.col(r) == -1).alias(f"{r}_miss") for r in rules],
-                     *[total(1 - p, F.col(r) == -1).alias(f"{r}_junk_hit") for r in rules],
-                     *[total(1 - p, F.col(r) == 1).alias(f"{r}_junk_miss") for r in rules])).first()
-
-        def accuracy(hit: float, miss: float) -> float:
-            return min(0.99, max(0.55, (hit + 4) / (hit + miss + 5)))
-
-        new = {"clean": (sums["clean"] + 4) / (sums["clean"] + sums["junk"] + 5)}
-        new |= {r: (accuracy(sums[f"{r}_hit"], sums[f"{r}_miss"]),
-                    accuracy(sums[f"{r}_junk_hit"], sums[f"{r}_junk_miss"])) for r in rules}
-        moved = max(abs(a - b) for r in rules for a, b in zip(new[r], model[r]))
+                .agg(total(clean).alias("clean"), total(1 - clean).alias("junk"),
+                     *[total(F.when(F.col(r) == vote, weight)).alias(f"{r} {vote} {name}")
+                       for r in rules for vote in START for name, weight in (("clean", clean), ("junk", 1 - clean))])
+                .first())
+
+        def chance(r: str, vote: int, name: str) -> float:
+            return (sums[f"{r} {vote} {name}"] + 1) / (sums[name] + len(START))
+
+        new: dict = {"clean": (sums["clean"] + 4) / (sums["clean"] + sums["junk"] + 5)}
+        new |= {r: {vote: (chance(r, vote, "clean"), chance(r, vote, "junk")) for vote in START} for r in rules}
+        moved = max(abs(a - b) for r in rules for vote in START for a, b in zip(new[r][vote], model[r][vote]))
         model = new
         if moved < 1e-3:
             break

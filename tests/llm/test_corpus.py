@@ -237,3 +237,27 @@ def test_long_texts_leave_the_training_sample_whole(spark):
     with pytest.raises(ValueError, match="lacks a class"):
         toxicity.fit_toxicity(docs, labels, most_bytes=10)
     assert not toxicity.fit_toxicity(docs, labels.filter("toxic = 0")).weights.any()
+
+
+def test_rules_learn_how_often_they_abstain(spark):
+    draw = random.Random(5)  # made-up votes of three rules on 4,000 documents, a quarter of them junk
+    chances = {"a": ((0.9, 0.08, 0.02), (0.1, 0.2, 0.7)), "b": ((0.0, 1.0, 0.0), (0.0, 0.5, 0.5)),
+               "c": ((0.6, 0.39, 0.01), (0.05, 0.35, 0.6))}
+    rows = [tuple(draw.choices((1, 0, -1), chances[r][i % 4 == 0])[0] for r in chances) for i in range(4000)]
+    model = quality.fit_votes(spark.createDataFrame(rows, "a int, b int, c int"), list(chances))
+    assert abs(model["clean"] - 0.75) < 0.03
+    for rule, (clean, junk) in chances.items():
+        for vote, on_clean, on_junk in zip((1, 0, -1), clean, junk):
+            assert model[rule][vote] == pytest.approx((on_clean, on_junk), abs=0.06)
+
+
+def test_quality_verdict(spark, empty):
+    prose = "The river ran past the old mill while seven quiet children counted boats from a wooden bridge".split()
+    draw = random.Random(6)  # made-up prose, and the same with every word wrapped in symbols
+    rows = []
+    for i in range(300):
+        words = draw.sample(prose, len(prose))
+        rows.append((i, " ".join(words) if i % 5 else " ".join(f"#{w}$*" for w in words)))
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["kept"] for r in judged} == {i: i % 5 != 0 for i in range(300)}
+    assert quality.judge_quality(empty).count() == 0
