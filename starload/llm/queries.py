@@ -14,7 +14,6 @@ from starload.llm.phrases import collocations
 from starload.llm.quality import judge_quality
 from starload.llm.repeated_strings import remove_repeated_strings
 from starload.llm.sharding import even_tree, shard_rows
-from starload.llm.token_totals import commit_changes, token_totals
 from starload.llm.toxicity import fit_toxicity, score_toxicity
 from starload.llm.web_archives import base32_sha1, follow_revisits, read_records, write_archives
 from starload.session import new_run_dir
@@ -69,15 +68,6 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     return recurring_passages(read_table(spark, folder, "documents"))
 
 
-def corpus_token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None,
-                        table: str | None = None) -> DataFrame:
-    """Token totals by source and language after all documents arrived as the first batch."""
-    table = table or new_run_dir(spark, "token-totals")
-    commit_changes(table, 0, read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers),
-                   "byte_bpe_50k")
-    return token_totals(spark, table)
-
-
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return token_digests(read_table(spark, folder, "documents").select("doc_id", "text"),
