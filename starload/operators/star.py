@@ -26,19 +26,18 @@ from starload.schemas import ARRIVAL_ORDER, REPORT_ORDER, StarTable
 OUTCOMES: tuple[str, ...] = ("too_wide", "null_key", "skipped", "added")
 
 
+def _stored_columns(table: StarTable) -> list[Column]:
+    return [(parse_stored_date(F.col(c.name)) if c.kind == "date" else F.col(c.name).cast(c.spark_type)).alias(c.name)
+            for c in table.columns]
+
+
 def project(records: DataFrame, table: StarTable, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
     """The table's columns from wire records, plus the arrival-order columns.
 
     Registration and birth times are narrowed to the calendar day written
     in the text (1 to 3 fraction digits), else null.
     """
-    cols = []
-    for c in table.columns:
-        if c.kind == "date":
-            cols.append(parse_stored_date(F.col(c.name)).alias(c.name))
-        else:
-            cols.append(F.col(c.name).cast(c.spark_type).alias(c.name))
-    return records.select(*cols, *order)
+    return records.select(*_stored_columns(table), *order)
 
 
 def too_wide(table: StarTable) -> Column:
@@ -53,6 +52,26 @@ def constraint_status(table: StarTable) -> Column:
             .when(F.col(table.key).isNull(), F.lit("null_key")))
 
 
+def unstorable_rows(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """The rows of all six tables that fail a constraint, from one pass over
+    ``records``: ``table_name``, ``reason``, the ``keep`` columns and the row as JSON."""
+    checks = [F.struct(F.lit(t.name).alias("table_name"), constraint_status(t).alias("reason"),
+                       F.when(constraint_status(t).isNotNull(), F.to_json(F.struct(*_stored_columns(t)))).alias("row"))
+              for t in REPORT_ORDER]
+    return (records.select(*keep, F.inline(F.array(*checks))).filter(F.col("reason").isNotNull())
+            .select("table_name", "reason", *keep, "row"))
+
+
+def storable_keys(records: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
+    """``table_name, key, first, rows`` for every key of the six tables whose
+    rows pass the constraints, from one pass over ``records``. ``first`` is the
+    place of the key's first arrival."""
+    keys = [F.struct(F.lit(t.name).alias("table_name"), F.when(constraint_status(t).isNull(), F.col(t.key)).alias("key"))
+            for t in REPORT_ORDER]
+    return (records.select(*order, F.inline(F.array(*keys))).filter(F.col("key").isNotNull())
+            .groupBy("table_name", "key").agg(F.min(F.struct(*order)).alias("first"), F.count(F.lit(1)).alias("rows")))
+
+
 def first_arrivals(rows: DataFrame, table: StarTable, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
     """One row per key: the row with the smallest arrival order."""
     payload = F.struct(*[F.col(c) for c in table.column_names[1:]]) if len(table.columns) > 1 else None

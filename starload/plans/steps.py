@@ -197,30 +197,20 @@ def table_date_of_birth_step(spark: SparkSession, folder: str) -> DataFrame:
 
 def enforce_widths_step(spark: SparkSession, folder: str) -> DataFrame:
     """Projected rows rejected because a text is longer than its width."""
-    rows = decoded(spark, folder)
-    parts = [star.project(rows, t).filter(star.too_wide(t)).select(
-        F.lit(t.name).alias("table_name"), "partition", "offset", F.to_json(F.struct(*t.column_names)).alias("row"))
-        for t in REPORT_ORDER]
-    return reduce(DataFrame.unionByName, parts)
+    return star.unstorable_rows(decoded(spark, folder)).filter("reason = 'too_wide'").drop("reason")
 
 
 def enforce_primary_key_step(spark: SparkSession, folder: str) -> DataFrame:
     """Per table and key among rows passing the other constraints: the first
     arrival, how many rows carried the key, whether it was already stored
     and whether the first arrival is added."""
-    rows = decoded(spark, folder)
-    parts = []
-    for t in REPORT_ORDER:
-        ok = star.project(rows, t).filter(star.constraint_status(t).isNull())
-        arrival = F.struct("timestamp", "partition", "offset")
-        per_key = ok.groupBy(t.key).agg(F.min(arrival).alias("first"), F.count(F.lit(1)).alias("rows"))
-        stored = read_stored(spark, folder, t).select(t.key).withColumn("_stored", F.lit(True))
-        parts.append(per_key.join(stored, t.key, "left").select(
-            F.lit(t.name).alias("table_name"), F.col(t.key).alias("key"),
-            F.col("first.partition").alias("first_partition"), F.col("first.offset").alias("first_offset"),
-            "rows", F.coalesce("_stored", F.lit(False)).alias("already_stored"),
-            F.col("_stored").isNull().alias("added")))
-    return reduce(DataFrame.unionByName, parts)
+    stored = reduce(DataFrame.unionByName, [
+        read_stored(spark, folder, t).select(F.lit(t.name).alias("table_name"), F.col(t.key).alias("key"))
+        for t in REPORT_ORDER]).withColumn("_stored", F.lit(True))
+    return star.storable_keys(decoded(spark, folder)).join(stored, ["table_name", "key"], "left").select(
+        "table_name", "key", F.col("first.partition").alias("first_partition"),
+        F.col("first.offset").alias("first_offset"), "rows", F.coalesce("_stored", F.lit(False)).alias("already_stored"),
+        F.col("_stored").isNull().alias("added"))
 
 
 def narrow_to_date_step(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,14 +224,7 @@ def narrow_to_date_step(spark: SparkSession, folder: str) -> DataFrame:
 def load_rejects_step(spark: SparkSession, folder: str) -> DataFrame:
     """Every projected topic row that no table will store, per table with its
     reason (``too_wide`` or ``null_key``) and the row as JSON."""
-    rows = decoded(spark, folder)
-    parts = []
-    for t in REPORT_ORDER:
-        status = star.constraint_status(t)
-        parts.append(star.project(rows, t).withColumn("reason", status).filter(F.col("reason").isNotNull())
-                     .select(F.lit(t.name).alias("table_name"), "reason", "partition", "offset",
-                             F.to_json(F.struct(*t.column_names)).alias("row")))
-    return reduce(DataFrame.unionByName, parts)
+    return star.unstorable_rows(decoded(spark, folder))
 
 
 def message_outcome_counts_step(spark: SparkSession, folder: str) -> DataFrame:
