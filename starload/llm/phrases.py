@@ -35,6 +35,9 @@ SAMPLE, LOWERED = 0.25, 0.8
 #: Bits in a table of phrases, as a power of two.
 TABLE_BITS = 26
 SALTS = 64
+#: Text whose bytes are hashed at a time. That takes some 30 times its size in
+#: memory; the phrases of many such parts are then counted together.
+HASHED_BYTES = 1 << 19
 PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 SMALL = np.arange(256, dtype=np.uint8)
 SMALL[65:91] += 32
@@ -54,11 +57,17 @@ class _Block:
 
     def __init__(self, lang: str, texts: pa.Array):
         self.data, offsets = text_buffer(texts)
-        self.start, self.end, first = word_spans(self.data, offsets, SPACE | PUNCTUATION)
-        self.piece = np.cumsum(PUNCTUATION[self.data], dtype=np.int32)[self.start] + np.repeat(
-            np.arange(len(texts), dtype=np.int32), np.diff(first))
-        seed = np.frombuffer(lang.encode().ljust(8)[:8], np.uint64)
-        self.words = span_hashes(prefix_hashes(self.data, fold_case=True), self.start, self.end) ^ mix(seed)
+        seed, pieces, found = np.frombuffer(lang.encode().ljust(8)[:8], np.uint64), 0, []
+        for row, part in batches(texts, HASHED_BYTES):
+            own = offsets[row:row + len(part) + 1]
+            data = self.data[own[0]:own[-1]]
+            start, end, first = word_spans(data, own - own[0], SPACE | PUNCTUATION)
+            marks = np.cumsum(PUNCTUATION[data], dtype=np.int32)
+            piece = marks[start] + np.repeat(np.arange(pieces, pieces + len(part), dtype=np.int32), np.diff(first))
+            found.append((start + own[0], end + own[0], piece, span_hashes(prefix_hashes(data, fold_case=True), start, end)))
+            pieces += len(part) + int(marks[-1:].sum())
+        self.start, self.end, self.piece, words = map(np.concatenate, zip(*found))
+        self.words = words ^ mix(seed)
 
     def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length: the hash of the phrase at every word, whether it

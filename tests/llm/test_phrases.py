@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
+from starload.llm import phrases
 from starload.llm.phrases import collocations
 
 SCHEMA = "id long, text string, lang string, a int, phrase string"
@@ -55,3 +58,17 @@ def test_collocations(spark, sample, most):
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations(spark.createDataFrame([(1, None, None, 1, "")], SCHEMA)).count() == 0
+
+
+def test_hashing_memory_is_bounded(monkeypatch):
+    texts = pa.array([t or "" for t, _ in _texts()] * 400)
+    phrases._Block("en", texts[:1000])
+    tracemalloc.start()
+    block = phrases._Block("en", texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(block.data)
+    monkeypatch.setattr(phrases, "HASHED_BYTES", len(block.data))
+    whole = phrases._Block("en", texts)
+    for name in ("start", "end", "piece", "words"):
+        assert (getattr(block, name) == getattr(whole, name)).all()
