@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from starload.operators.components import connected_components
 from starload.plans.topic import key_format
 from starload.schemas import DIMENSIONS, STAR_TABLES, USER
+from starload.sources.versions import path_exists
 from starload.streaming import ingest, warehouse_load
 from tests.helpers import body, profile, responses_df, topic_df, wire
 
@@ -89,3 +92,24 @@ def test_failed_rows_are_reloaded_once_and_later_rows_win(spark, scratch):
         assert wh.read(spark, USER).count() == 4
     warehouse_load.load_batch(topic_df(spark, [(0, 10, 10, wire("u-2", gender="again"))]), 2, wh, 1, (USER,))
     assert wh.read(spark, USER).count() == 4
+
+
+def test_tables_load_side_by_side_and_users_last(spark, scratch, monkeypatch):
+    wh = warehouse_load.Warehouse(f"{scratch}/warehouse")
+    warehouse_load.create_warehouse(spark, wh)
+    together, done, load = threading.Barrier(len(DIMENSIONS)), [], warehouse_load.load_table_batch
+
+    def watched(decoded, wh, t, tag):
+        if t != USER:
+            together.wait(60)
+        load(decoded, wh, t, tag)
+        done.append(t)
+
+    monkeypatch.setattr(warehouse_load, "load_table_batch", watched)
+    rows = topic_df(spark, [(0, i, i, wire(f"u-{i}")) for i in range(3)])
+    warehouse_load.load_batch(rows, 0, wh, 1)
+    assert done[-1] == USER and len(done) == len(DIMENSIONS) + 1
+    assert path_exists(spark, wh.outcomes(USER)) and not path_exists(spark, f"{wh.root}/failures")
+    warehouse_load.load_batch(rows, 0, wh, 2)
+    assert len(done) == len(DIMENSIONS) + 1, "a replayed batch has nothing to load"
+    assert wh.read(spark, USER).count() == 3
