@@ -46,9 +46,12 @@ def latest_partials(decoded: DataFrame) -> DataFrame:
 def fold_latest(partials: DataFrame) -> DataFrame:
     """Current profile per user from any number of partial rows."""
     arrival = F.struct(*[F.col(f"_latest.{c}") for c in ARRIVAL_ORDER])
-    folded = partials.groupBy("user_id").agg(
+    return _profiles(partials.groupBy("user_id").agg(
         F.max_by(F.col("_latest"), arrival).alias("_latest"),
-        F.sum("messages").cast("bigint").alias("messages"))
+        F.sum("messages").cast("bigint").alias("messages")))
+
+
+def _profiles(folded: DataFrame) -> DataFrame:
     return folded.select(
         "user_id", *[F.col(f"_latest.{c}").alias(c) for c in _PROFILE],
         F.col("_latest.timestamp").alias("last_seen"), "messages",
@@ -66,7 +69,10 @@ def merge_latest(table_path: str, decoded_batch: DataFrame, batch_id: int) -> bo
 
 
 def read_latest(spark, table_path: str) -> DataFrame:
-    return fold_latest(read_batches(spark, table_path).drop(BATCH_COLUMN))
+    """Current profile per user. A compacted log without later merges holds one
+    row per user already and is read as it is."""
+    rows = read_batches(spark, table_path).drop(BATCH_COLUMN)
+    return fold_latest(rows) if live_batches(spark, table_path) else _profiles(rows)
 
 
 def compact_latest(spark, table_path: str) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from starload.operators.history import compact_latest, merge_latest, read_latest
 from starload.schemas import REPORT_ORDER, STAR_TABLES, WIRE_FIELDS, StarTable
 from starload.session import new_run_dir
-from starload.sources.landed import read_topic
+from starload.sources.landed import read_deliveries
 from starload.sources.topic_folder import batch_committed, batch_path, fold_batches, live_batches, read_batches
 from starload.streaming.warehouse_load import (
     EPOCH_SPAN, SEED_BATCH, Warehouse, checkpoint_epoch, load_batch, seeded_warehouse,
@@ -54,7 +54,7 @@ def warehouse_compaction(spark: SparkSession, folder: str, root: str | None = No
     root = root or new_run_dir(spark, "compaction")
     wh, profiles = seeded_warehouse(spark, folder, root), f"{root}/profiles"
     epoch = checkpoint_epoch(spark, wh, root)
-    messages = read_topic(spark, folder)
+    messages = read_deliveries(spark, folder)
     part = _arrival_part(messages, parts)
     for n in range(parts):
         load_batch(messages.filter(part == n), n, wh, epoch)

@@ -35,7 +35,7 @@ from starload.operators import star
 from starload.operators.messages import decode_values
 from starload.schemas import DIMENSIONS, REPORT_ORDER, STAR_TABLES, USER, StarTable
 from starload.session import new_run_dir
-from starload.sources.landed import read_stored, read_topic, stream_topic, table_path
+from starload.sources.landed import read_deliveries, read_stored, stream_topic, table_path
 from starload.sources.topic_folder import (
     BATCH_COLUMN, batch_committed, batch_path, path_exists, read_batches, write_batch,
 )
@@ -348,7 +348,7 @@ def dead_letter_reload(spark: SparkSession, folder: str, root: str | None = None
     create_warehouse(spark, wh, {t.name: read_stored(spark, folder, t)}, tables=(t,))
     out_of_order = Warehouse(wh.root, {t.name: f"{_unusable_location(spark, root)}/{t.name}"})
     epoch = checkpoint_epoch(spark, wh, root)
-    messages, early = read_topic(spark, folder), F.col("timestamp") < F.lit(outage_end).cast("timestamp")
+    messages, early = read_deliveries(spark, folder), F.col("timestamp") < F.lit(outage_end).cast("timestamp")
     load_batch(messages.filter(early), 0, out_of_order, epoch, (t,))
     load_batch(messages.filter(~F.coalesce(early, F.lit(False))), 1, wh, epoch, (t,))
     reload_failures(spark, wh, t)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload.operators import history
 from starload.plans import maintenance
@@ -158,3 +159,17 @@ def test_compaction(spark, scratch, monkeypatch):
         "u-0": ("c0", 1), "u-1": ("c1", 2), "u-2": ("c2", 3), "u-3": ("c3", 3), "u-4": ("c3", 2), "u-5": ("c3", 1)}
     compaction.compact_warehouse(spark, wh)
     assert wh.read(spark, USER).count() == 6
+
+
+def test_compacted_profiles_are_read_without_grouping_again(spark, scratch):
+    for n in range(2):
+        rows = spark.createDataFrame([(f"u-{i}", f"{n}") for i in range(n, 3)], "user_id string, city string")
+        blank = {c: F.lit(None).cast("string") for c in history.WIRE_FIELDS if c not in rows.columns}
+        place = {"timestamp": F.lit(n).cast("timestamp"), "partition": F.lit(0), "offset": F.lit(n), "corrupt": F.lit(False)}
+        history.merge_latest(scratch, rows.withColumns(blank | place), n)
+    assert "Exchange" in history.read_latest(spark, scratch)._jdf.queryExecution().toString()
+    history.compact_latest(spark, scratch)
+    found = history.read_latest(spark, scratch)
+    assert "Exchange" not in found._jdf.queryExecution().toString()
+    assert sorted((r["user_id"], r["city"], r["messages"]) for r in found.collect()) == [
+        ("u-0", "0", 1), ("u-1", "1", 2), ("u-2", "1", 2)]
