@@ -3,9 +3,10 @@
 Words and their beginnings are hashed into buckets, each bucket has an embedding
 that starts from its odds of being in a toxic text, filters of several
 widths slide over the words, and the strongest response of each filter in the
-whole text feeds a logistic output. The network is trained in numpy on the
-driver from a bounded, balanced sample of labelled documents. Scoring runs in
-Arrow batches on the executors over whole texts of any length.
+whole text feeds a logistic output. Every labelled document takes part in the
+training, which runs where the texts are: in each pass, each task improves its own
+copy of the network on its share of them, and the copies are averaged. Scoring runs
+in Arrow batches on the executors over whole texts of any length.
 
 Each language has its own decision threshold, fitted by cross-validation on the
 labelled rows, and scores are shifted so that 0.5 is that threshold. The
@@ -15,13 +16,16 @@ besides the text takes part in a score.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starload.llm.text_arrays import batches, prefix_hashes, span_hashes, text_buffer, word_spans
+from starload.session import new_run_dir
 
 BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
@@ -31,9 +35,8 @@ DIMENSIONS = 12
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 BLOCK_WORDS = 1 << 14
-#: Most labelled documents of each class that training reads, and most words of them altogether.
-TRAINING_ROWS = 3000
-TRAINING_BYTES = 24_000_000
+#: Logits are counted in steps of ``1 / FINE`` between ``-REACH`` and ``REACH``.
+FINE, REACH = 256, 32
 #: Fewest documents of each class from which a language gets a threshold of its own.
 LANGUAGE_ROWS = 20
 #: Frequent function words, by language.
@@ -63,14 +66,11 @@ def word_buckets(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.stack(parts, axis=1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), first
 
 
-def bucket_odds(documents: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def bucket_odds(seen: np.ndarray) -> np.ndarray:
     """How much likelier each bucket is in toxic than in clean documents, as a
-    logarithm. Buckets seen in few documents lean towards clean."""
-    seen = np.zeros((2, BUCKETS))
-    for words, label in zip(documents, toxic):
-        seen[int(label), np.unique(words)] += 1
-    size = np.bincount(toxic.astype(int), minlength=2)
-    return np.log((seen[1] + 1) / (size[1] + 2)) - np.log((seen[0] + 4) / (size[0] + 8))
+    logarithm. ``seen`` has the number of documents with each bucket, and last of
+    all documents, for clean and for toxic ones. Rare buckets lean towards clean."""
+    return np.log((seen[1, :-1] + 1) / (seen[1, -1] + 2)) - np.log((seen[0, :-1] + 4) / (seen[0, -1] + 8))
 
 
 @dataclass
@@ -97,6 +97,18 @@ class Network:
         network.thresholds[:] = 1
         return network
 
+    def parameters(self) -> np.ndarray:
+        """All that training changes, in rows of ``DIMENSIONS``: the embeddings, then the rest."""
+        rest = np.concatenate([*(bank.ravel() for bank in self.filters), self.bias, self.weights, [self.offset]])
+        return np.concatenate([self.embedding, np.resize(rest, (-(-len(rest) // DIMENSIONS), DIMENSIONS)).astype(np.float32)])
+
+    def set_parameters(self, rows: np.ndarray) -> None:
+        self.embedding, rest = rows[:BUCKETS].copy(), rows[BUCKETS:].ravel()
+        sizes = [bank.size for bank in self.filters] + [self.bias.size, self.weights.size, 1]
+        *banks, self.bias, self.weights, offset = (x.copy() for x in np.split(rest, np.cumsum(sizes))[:-1])
+        self.filters = [new.reshape(old.shape) for new, old in zip(banks, self.filters)]
+        self.offset = float(offset[0])
+
     def pooled(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest response in one text, and where it is. The
         text is padded with one zero vector less than the widest filter, and read
@@ -130,12 +142,14 @@ class Network:
         self.weights -= rate * (error * peaks + 1e-4 * self.weights)
         self.offset -= rate * error
         self.bias -= rate * back
-        for j in range(len(back)):
-            bank, f = self.filters[j // FILTERS], j % FILTERS
-            ids = words[at[j]:at[j] + len(bank)]
-            seen = self.embedding[ids].sum(axis=1)
-            np.subtract.at(self.embedding, ids, rate * back[j] * bank[:len(ids), None, :, f])
-            bank[:len(ids), :, f] -= rate * back[j] * seen
+        for bank, peak, pull in zip(self.filters, at.reshape(-1, FILTERS), back.reshape(-1, FILTERS)):
+            place = peak[:, None] + np.arange(len(bank))
+            ids = words[np.minimum(place, len(words) - 1)]
+            inside = (place < len(words))[:, :, None]
+            seen = self.embedding[ids].sum(axis=2) * inside
+            step = rate * pull[:, None, None] * bank.transpose(2, 0, 1) * inside
+            np.subtract.at(self.embedding, ids, step[:, :, None])
+            bank -= (rate * pull[:, None, None] * seen).transpose(1, 2, 0)
 
 
 def _language_buckets() -> np.ndarray:
@@ -156,95 +170,148 @@ def language(words: np.ndarray, table: np.ndarray) -> int:
     return int(counts.argmax())
 
 
-def _fit(documents: list[np.ndarray], toxic: np.ndarray, epochs: int, rng: np.random.Generator) -> Network:
-    """A network that starts from the odds of single words, which the first
-    filter reads, and learns the rest by gradient descent."""
-    network = Network.fresh(rng)
-    network.embedding[:, 0] = bucket_odds(documents, toxic) / (1 + len(STEMS))
-    network.filters[0][0, :, 0] = np.eye(DIMENSIONS, dtype=np.float32)[0]
-    network.weights[0] = 1
-    fitted = [i for i in range(len(documents)) if len(documents[i])]
-    if fitted:
-        network.offset = -float(np.median([network.logit(documents[i]) for i in fitted]))
-    for epoch in range(epochs):
-        for i in rng.permutation(fitted):
-            network.learn(documents[i], float(toxic[i]), 0.05 / (1 + epoch))
-    return network
+def _labelled(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Words, label and fold of each row of ``text, toxic, fold``."""
+    for batch in rows:
+        toxic, fold = batch["toxic"].to_pylist(), batch["fold"].to_pylist()
+        for at, part in batches(batch["text"]):
+            words, first = word_buckets(part)
+            for i in range(len(part)):
+                yield words[first[i]:first[i + 1]], toxic[at + i], fold[at + i]
 
 
-def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 2, folds: int = 3, seed: int = 7) -> Network:
-    """Fit the network on all rows, and the languages' thresholds on scores that
-    each row gets from a network trained without its part of the rows."""
-    rng = np.random.default_rng(seed)
-    documents: list[np.ndarray] = []
-    for _, part in batches(texts):
-        words, first = word_buckets(part)
-        documents += [words[a:b] for a, b in zip(first[:-1], first[1:])]
-    fold = rng.permutation(len(documents)) % folds
-    logits = np.zeros(len(documents))
-    for k in range(folds):
-        rest = np.flatnonzero(fold != k)
-        network = _fit([documents[i] for i in rest], toxic[rest], epochs, rng)
-        for i in np.flatnonzero(fold == k):
-            logits[i] = network.logit(documents[i])
-    network = _fit(documents, toxic, epochs, rng)
-    table = _language_buckets()
-    spoken = np.array([language(words, table) for words in documents])
-    network.thresholds[:] = _threshold(logits, toxic)
-    for k in range(1, len(network.thresholds)):
-        own = spoken == k
-        if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= LANGUAGE_ROWS:
-            network.thresholds[k] = _threshold(logits[own], toxic[own])
-    return network
+def _counted(seen: np.ndarray) -> pa.RecordBatch:
+    at = np.flatnonzero(seen)
+    return pa.record_batch({"slot": at.astype(np.int64), "n": seen.ravel()[at].astype(np.int64)})
+
 
+def _count_words(rows: Iterator[pa.RecordBatch], folds: int) -> Iterator[pa.RecordBatch]:
+    """In how many documents of each fold and class each bucket occurs (see ``bucket_odds``)."""
+    seen = np.zeros((folds, 2, BUCKETS + 1), np.int32)
+    for words, toxic, fold in _labelled(rows):
+        seen[fold, toxic, np.unique(words)] += 1
+        seen[fold, toxic, BUCKETS] += 1
+    yield _counted(seen)
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray, clean_share: float = 10.0) -> float:
+
+def _count_logits(rows: Iterator[pa.RecordBatch], networks: list[Network], unseen: bool) -> Iterator[pa.RecordBatch]:
+    """How often each network gives each logit, by language and class, to the
+    documents it is trained on, or to those that are ``unseen`` by it."""
+    table = _language_buckets()
+    seen = np.zeros((len(networks), len(COMMON_WORDS) + 1, 2, 2 * REACH * FINE), np.int32)
+    for words, toxic, fold in _labelled(rows):
+        spoken = language(words, table)
+        for k, network in enumerate(networks):
+            if (k == fold) == unseen and (unseen or len(words)):
+                place = int((network.logit(words) + REACH) * FINE)
+                seen[k, spoken, toxic, min(max(place, 0), 2 * REACH * FINE - 1)] += 1
+    yield _counted(seen)
+
+
+def _improve(rows: Iterator[pa.RecordBatch], networks: list[Network], rate: float) -> Iterator[pa.RecordBatch]:
+    """Train each network on the documents outside its fold. Returns the rows of its parameters that changed."""
+    own = deepcopy(networks)
+    for words, toxic, fold in _labelled(rows):
+        for k, network in enumerate(own):
+            if k != fold and len(words):
+                network.learn(words, float(toxic), rate)
+    for k, network in enumerate(own):
+        now = network.parameters()
+        at = np.flatnonzero((now != networks[k].parameters()).any(axis=1))
+        yield pa.record_batch({"slot": at + k * len(now)} | {f"d{i}": now[at, i] for i in range(DIMENSIONS)})
+
+
+def _fit(gather: Callable[..., pa.Table], epochs: int, folds: int, seed: int) -> Network:
+    """Train on all rows that ``gather`` reaches: it runs a step over them and adds
+    up, or averages, what the step returns for each slot.
+
+    One network learns from all rows. One more for each fold learns from the
+    others, and its scores of that fold decide the thresholds. Networks start from
+    the odds of single words, which the first filter reads, and learn the rest by
+    gradient descent."""
+    def counts(step: Callable, shape: tuple[int, ...], *given) -> np.ndarray:
+        rows, out = gather(step, "sum", "n long", *given), np.zeros(shape, np.int64)
+        out.ravel()[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+        return out
+
+    seen = counts(_count_words, (folds, 2, BUCKETS + 1), folds)
+    if not seen[:, :, -1].sum(axis=0).all():
+        return Network.untrained()
+    rng = np.random.default_rng(seed)
+    networks = [Network.fresh(rng) for _ in range(folds + 1)]
+    for k, network in enumerate(networks):
+        network.embedding[:, 0] = bucket_odds(np.delete(seen, k, axis=0).sum(axis=0) if k < folds else seen.sum(axis=0)) / (1 + len(STEMS))
+        network.filters[0][0, :, 0] = np.eye(DIMENSIONS, dtype=np.float32)[0]
+        network.weights[0] = 1
+    shape = (folds + 1, len(COMMON_WORDS) + 1, 2, 2 * REACH * FINE)
+    for network, logits in zip(networks, counts(_count_logits, shape, networks, False).sum(axis=(1, 2))):
+        network.offset = REACH - float(np.searchsorted(np.cumsum(logits), logits.sum() / 2)) / FINE if logits.any() else 0.0
+    for epoch in range(epochs):
+        changed = gather(_improve, "avg", ", ".join(f"d{i} float" for i in range(DIMENSIONS)), networks, 0.05 / (1 + epoch))
+        now = np.concatenate([network.parameters() for network in networks])
+        now[changed["slot"].to_numpy()] = np.stack([changed[f"d{i}"].to_numpy() for i in range(DIMENSIONS)], axis=1)
+        for network, rows in zip(networks, np.split(now, len(networks))):
+            network.set_parameters(rows)
+    logits = counts(_count_logits, shape, networks, True).sum(axis=0)
+    thresholds = networks[-1].thresholds
+    thresholds[:] = _threshold(logits.sum(axis=0))
+    for k in range(1, len(thresholds)):
+        if logits[k].sum(axis=1).min() >= LANGUAGE_ROWS:
+            thresholds[k] = _threshold(logits[k])
+    return networks[-1]
+
+
+def _threshold(logits: np.ndarray, clean_share: float = 10.0) -> float:
     """The cut with the fewest wrong decisions, midway between its neighbours,
-    in a corpus with ``clean_share`` clean documents for each toxic one."""
-    if len(set(toxic)) < 2:
+    in a corpus with ``clean_share`` clean documents for each toxic one.
+    ``logits`` counts the clean and the toxic documents at each step."""
+    clean, toxic = logits.sum(axis=1)
+    if not clean or not toxic:
         return 0.0
-    clean_cost = clean_share * toxic.sum() / (1 - toxic).sum()
-    order = np.argsort(logits, kind="stable")
-    ranked, labels = logits[order], toxic[order]
-    missed = np.concatenate([[0], np.cumsum(labels)])
-    alarms = (1 - labels).sum() - np.concatenate([[0], np.cumsum(1 - labels)])
-    cost = missed + clean_cost * alarms
-    best = np.flatnonzero(cost == cost.min())
-    best = best[len(best) // 2]
-    padded = np.concatenate([[ranked[0] - 1], ranked, [ranked[-1] + 1]])
-    return float((padded[best] + padded[best + 1]) / 2)
-
-
-def training_sample(docs: DataFrame, labels: DataFrame, eligible: Column, key: str = "doc_id", text: str = "text",
-                    label: str = "toxic", rows: int = TRAINING_ROWS, most_bytes: int = TRAINING_BYTES) -> pa.Table:
-    """Labelled texts for training: at most ``rows`` of each class that meet
-    ``eligible``, drawn by a hash of the key. Each class may fill half of
-    ``most_bytes`` with whole texts; if they don't fit, its longest ones are left out."""
+    missed, passed = (np.append(0, np.cumsum(counts)) for counts in logits[::-1])
+    cost = missed * clean + clean_share * toxic * (clean - passed)
+    at = np.flatnonzero(logits.any(axis=0))
+    near = np.arange(at[0], at[-1] + 2)
+    best = near[cost[near] == cost[near].min()]
+    return float(best[len(best) // 2] / FINE - REACH)
+
+
+def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 2, folds: int = 3, seed: int = 7) -> Network:
+    """Fit a network on texts in memory (see ``fit_toxicity`` for tables)."""
+    fold = np.random.default_rng(seed).permutation(len(texts)) % folds
+    rows = pa.record_batch({"text": texts, "toxic": toxic.astype(np.int32), "fold": fold.astype(np.int32)})
+    return _fit(lambda step, how, kind, *given: pa.Table.from_batches(step(iter([rows]), *given)), epochs, folds, seed)
+
+
+def training_texts(docs: DataFrame, labels: DataFrame, eligible: Column, key: str = "doc_id", text: str = "text",
+                   label: str = "toxic", folds: int = 3) -> DataFrame:
+    """``text, toxic, fold`` of every labelled document that meets ``eligible``."""
     marked = labels.filter(F.col(label).isin(0, 1) & eligible).select(key, F.col(label).cast("int").alias("_toxic"))
-    drawn = [marked.filter(F.col("_toxic") == value).orderBy(F.xxhash64(key), key).limit(rows) for value in (0, 1)]
-    texts = (docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-             .join(F.broadcast(drawn[0].unionByName(drawn[1])), key)
-             .select("_text", "_toxic", F.octet_length("_text").alias("_bytes"), F.xxhash64(key, F.lit(1)).alias("_draw")))
-    running = Window.partitionBy("_toxic").orderBy("_bytes", "_draw", "_text").rowsBetween(Window.unboundedPreceding, 0)
-    fitting = texts.withColumn("_held", F.sum("_bytes").over(running)).filter(F.col("_held") <= most_bytes // 2)
-    return (fitting.select("_text", "_toxic", "_draw").toArrow()
-            .sort_by([("_draw", "ascending"), ("_text", "ascending")]).select(["_text", "_toxic"]))
+    return docs.select(key, F.col(text).alias("_text")).join(marked, key).select(
+        F.coalesce("_text", F.lit("")).alias("text"), F.col("_toxic").alias("toxic"),
+        F.pmod(F.xxhash64(key), F.lit(folds)).cast("int").alias("fold"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, eligible: Column | None = None, key: str = "doc_id",
-                 label: str = "toxic", **limits) -> Network:
-    """Train on labelled documents (see ``training_sample``). Without a
-    labelled document of each class the network stays untrained. It is an error
-    if there are documents of both classes and the sample lacks one."""
-    eligible = F.lit(True) if eligible is None else eligible
-    sample = training_sample(docs, labels, eligible, key=key, label=label, **limits)
-    toxic = sample["_toxic"].to_numpy()
-    if len(set(toxic)) < 2:
-        labelled = labels.filter(F.col(label).isin(0, 1) & eligible).join(docs.select(key), key, "left_semi")
-        if labelled.select(F.col(label).cast("int")).distinct().count() == 2:
-            raise ValueError("the training sample lacks a class: raise most_bytes or rows")
-        return Network.untrained()
-    return train(sample["_text"].combine_chunks(), toxic)
+                 label: str = "toxic", epochs: int = 2, folds: int = 3, seed: int = 7) -> Network:
+    """Train on every labelled document that meets ``eligible``. Without a
+    labelled document of each class the network stays untrained. Labels other
+    than 0 and 1 are ignored. How the texts are dealt to tasks has a small
+    influence on the scores."""
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "labelled")
+    training_texts(docs, labels, F.lit(True) if eligible is None else eligible, key=key, label=label, folds=folds).write.parquet(path)
+    rows = spark.read.parquet(path)
+
+    def gather(step: Callable, how: str, kind: str, *given) -> pa.Table:
+        shared = spark.sparkContext.broadcast(given)
+        found = rows.mapInArrow(lambda parts: step(parts, *shared.value), f"slot long, {kind}")
+        merged = [F.expr(f"{how}({c})").cast(t).alias(c) for c, t in found.dtypes[1:]]
+        table = found.groupBy("slot").agg(*merged).toArrow()
+        shared.destroy()
+        return table
+
+    return _fit(gather, epochs, folds, seed)
 
 
 def toxicity_score(network: Network, spark: SparkSession):

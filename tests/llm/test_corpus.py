@@ -232,10 +232,9 @@ def test_long_texts_leave_the_training_sample_whole(spark):
     rows = [(i, f"word{i} " * (500 if i % 10 < 2 else 5), i % 2) for i in range(60)]  # made-up texts
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     labels, docs = docs.select("doc_id", "toxic"), docs.select("doc_id", "text")
-    sample = toxicity.training_sample(docs, labels, F.lit(True), most_bytes=3000)
-    assert sorted(sample["_text"].to_pylist()) == sorted(text for i, text, _ in rows if i % 10 >= 2)
-    with pytest.raises(ValueError, match="lacks a class"):
-        toxicity.fit_toxicity(docs, labels, most_bytes=10)
+    found = toxicity.training_texts(docs, labels, F.lit(True)).collect()
+    assert sorted((r["text"], r["toxic"]) for r in found) == sorted((text, toxic) for _, text, toxic in rows)
+    assert toxicity.fit_toxicity(docs, labels).weights.any()
     assert not toxicity.fit_toxicity(docs, labels.filter("toxic = 0")).weights.any()
 
 
@@ -261,3 +260,16 @@ def test_quality_verdict(spark, empty):
     judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["kept"] for r in judged} == {i: i % 5 != 0 for i in range(300)}
     assert quality.judge_quality(empty).count() == 0
+
+
+def test_every_labelled_document_trains(spark):
+    """Words are counted in all labelled documents, however many there are."""
+    clean, toxic = 3200, 3200  # made-up words
+    rows = [(i, f"plain w{i % 50} text", 0) for i in range(clean)] + [(clean + i, f"blorf w{i % 50} text", 1) for i in range(toxic)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    seen = []
+    for step in toxicity.training_texts(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True)).mapInArrow(
+            lambda parts: toxicity._count_words(parts, 3), "slot long, n long").collect():
+        if step["slot"] % (toxicity.BUCKETS + 1) == toxicity.BUCKETS:
+            seen.append(step["n"])
+    assert sum(seen) == clean + toxic
