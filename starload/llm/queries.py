@@ -16,7 +16,7 @@ from starload.llm.repeated_strings import remove_repeated_strings
 from starload.llm.sharding import even_tree, shard_rows
 from starload.llm.toxicity import fit_toxicity, score_toxicity
 from starload.llm.web_archives import base32_sha1, follow_revisits, read_records, write_archives
-from starload.session import new_run_dir
+from starload.session import new_run_dir, send_small_batches
 from starload.sources.landed import read_table
 
 SHARDS = 24
@@ -95,4 +95,5 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The firmest phrases of two and three words in each language."""
+    send_small_batches(spark)
     return collocations(read_table(spark, folder, "documents").select("text", "lang"))
