@@ -115,15 +115,17 @@ class Network:
         in blocks, so a long text needs no more memory than a block."""
         best = np.full(len(WIDTHS) * FILTERS, -np.inf, np.float32)
         at = np.zeros(len(WIDTHS) * FILTERS, np.int64)
+        every = np.concatenate([part for bank in self.filters for part in bank], axis=1).T
         for a in range(0, len(words), BLOCK_WORDS):
             own = words[a:a + BLOCK_WORDS + max(WIDTHS) - 1]
             n = min(BLOCK_WORDS, len(words) - a)
             x = np.zeros((n + max(WIDTHS) - 1, DIMENSIONS), np.float32)
             for column in own.T:
-                x[:len(own)] += self.embedding[column]
-            response = np.concatenate([sum(x[k:k + n] @ bank[k] for k in range(len(bank))) for bank in self.filters], axis=1)
-            peak = response.argmax(axis=0)
-            value = response[peak, np.arange(len(best))]
+                x[:len(own)] += self.embedding.take(column, axis=0)
+            parts = iter((every @ x.T).reshape(-1, FILTERS, len(x)))
+            response = np.concatenate([sum(next(parts)[:, k:k + n] for k in range(len(bank))) for bank in self.filters])
+            peak = response.argmax(axis=1)
+            value = response[np.arange(len(best)), peak]
             at = np.where(value > best, peak + a, at)
             best = np.maximum(best, value)
         return best + self.bias, at
@@ -195,16 +197,14 @@ def _count_words(rows: Iterator[pa.RecordBatch], folds: int) -> Iterator[pa.Reco
 
 
 def _count_logits(rows: Iterator[pa.RecordBatch], networks: list[Network], unseen: bool) -> Iterator[pa.RecordBatch]:
-    """How often each network gives each logit, by language and class, to the
-    documents it is trained on, or to those that are ``unseen`` by it."""
+    """How often each logit occurs, by language and class. Documents are read by the
+    network that their fold is ``unseen`` by, or else, if they have words, by the last one."""
     table = _language_buckets()
-    seen = np.zeros((len(networks), len(COMMON_WORDS) + 1, 2, 2 * REACH * FINE), np.int32)
+    seen = np.zeros((len(COMMON_WORDS) + 1, 2, 2 * REACH * FINE), np.int32)
     for words, toxic, fold in _labelled(rows):
-        spoken = language(words, table)
-        for k, network in enumerate(networks):
-            if (k == fold) == unseen and (unseen or len(words)):
-                place = int((network.logit(words) + REACH) * FINE)
-                seen[k, spoken, toxic, min(max(place, 0), 2 * REACH * FINE - 1)] += 1
+        if unseen or len(words):
+            place = int((networks[fold if unseen else -1].logit(words) + REACH) * FINE)
+            seen[language(words, table), toxic, min(max(place, 0), 2 * REACH * FINE - 1)] += 1
     yield _counted(seen)
 
 
@@ -243,8 +243,9 @@ def _fit(gather: Callable[..., pa.Table], epochs: int, folds: int, seed: int) ->
         network.embedding[:, 0] = bucket_odds(np.delete(seen, k, axis=0).sum(axis=0) if k < folds else seen.sum(axis=0)) / (1 + len(STEMS))
         network.filters[0][0, :, 0] = np.eye(DIMENSIONS, dtype=np.float32)[0]
         network.weights[0] = 1
-    shape = (folds + 1, len(COMMON_WORDS) + 1, 2, 2 * REACH * FINE)
-    for network, logits in zip(networks, counts(_count_logits, shape, networks, False).sum(axis=(1, 2))):
+    shape = (len(COMMON_WORDS) + 1, 2, 2 * REACH * FINE)
+    logits = counts(_count_logits, shape, networks[-1:], False).sum(axis=(0, 1))
+    for network in networks:
         network.offset = REACH - float(np.searchsorted(np.cumsum(logits), logits.sum() / 2)) / FINE if logits.any() else 0.0
     for epoch in range(epochs):
         changed = gather(_improve, "avg", ", ".join(f"d{i} float" for i in range(DIMENSIONS)), networks, 0.05 / (1 + epoch))
@@ -252,7 +253,7 @@ def _fit(gather: Callable[..., pa.Table], epochs: int, folds: int, seed: int) ->
         now[changed["slot"].to_numpy()] = np.stack([changed[f"d{i}"].to_numpy() for i in range(DIMENSIONS)], axis=1)
         for network, rows in zip(networks, np.split(now, len(networks))):
             network.set_parameters(rows)
-    logits = counts(_count_logits, shape, networks, True).sum(axis=0)
+    logits = counts(_count_logits, shape, networks, True)
     thresholds = networks[-1].thresholds
     thresholds[:] = _threshold(logits.sum(axis=0))
     for k in range(1, len(thresholds)):
