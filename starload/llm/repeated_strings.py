@@ -28,7 +28,9 @@ from starload.session import shuffle_partitions, work_root
 LENGTH = 100
 SEED = 24
 #: Bytes whose suffixes one sort orders, unless a single anchor has more.
-BLOCK = 500_000
+BLOCK = 125_000
+#: Text whose seeds are hashed at a time, which takes some 90 times its size in memory.
+HASHED_BYTES = 1 << 17
 #: Text whose anchors one task compares.
 BUCKET_BYTES = 1 << 30
 #: Stands for the documents of an anchor that have their marks already.
@@ -47,11 +49,18 @@ def _least(values: np.ndarray, reach: int) -> np.ndarray:
 def _contexts(part: pa.Array) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings with the same anchor: the anchor, the text's
     number, the first string's place in the text, how many strings, whether the
-    anchor itself recurs in the run, and the buffer with the run's place in it."""
+    anchor itself recurs in the run, and the run's place in the buffer, which comes last."""
     data, offsets = text_buffer(part)
-    none = np.zeros(0, np.int64)
-    if len(data) < LENGTH:
-        return none, none, none, none, none, data, none
+    found = [(np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool), np.zeros(0, np.int64))]
+    for row, own in batches(part, HASHED_BYTES):
+        ends = offsets[row:row + len(own) + 1]
+        if ends[-1] - ends[0] >= LENGTH:
+            anchor, text, place, strings, twice = _runs(data[ends[0]:ends[-1]], ends - ends[0])
+            found.append((anchor, text + row, place, strings, twice, place + ends[text]))
+    return *map(np.concatenate, zip(*found)), data
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     sums = prefix_hashes(data)
     seeds = np.arange(len(data) - SEED + 1)
     hashes = span_hashes(sums, seeds, seeds + SEED)
@@ -59,7 +68,7 @@ def _contexts(part: pa.Array) -> tuple[np.ndarray, ...]:
     low = np.uint64((1 << 32) - 1)
     chosen = (_least(hashes & ~low | seeds.astype(np.uint64), LENGTH - SEED + 1) & low).astype(np.int64)
     counts = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
-    text = np.repeat(np.arange(len(part)), counts)
+    text = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     seed = chosen[place + offsets[text]]
     anchor = hashes[seed]
@@ -68,7 +77,7 @@ def _contexts(part: pa.Array) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     strings = np.diff(np.append(first, len(text)))
     twice = seed[first] != seed[first + strings - 1]
-    return anchor[first].view(np.int64), text[first], place[first], strings, twice, data, place[first] + offsets[text[first]]
+    return anchor[first].view(np.int64), text[first], place[first], strings, twice
 
 
 def _dealt_anchors(buckets: int):
@@ -80,7 +89,7 @@ def _dealt_anchors(buckets: int):
     """
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for at, part in batches(batch["text"]):
+            for at, part in batches(batch["text"], 1 << 20):
                 anchor, text, _, _, twice, *_ = _contexts(part)
                 ids = batch["id"].slice(at, len(part)).to_numpy(zero_copy_only=False)[text]
                 _, first, entry, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
@@ -121,9 +130,9 @@ def _marks(table: pa.Table) -> pa.Table:
 def _around_anchors(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``id, text, anchors``: the text around each of these anchors."""
     for batch in rows:
-        for at, part in batches(batch["text"]):
+        for at, part in batches(batch["text"], 1 << 20):
             wanted = np.unique(batch["anchors"].slice(at, len(part)).flatten().to_numpy(zero_copy_only=False))
-            anchor, text, place, strings, _, data, start = _contexts(part)
+            anchor, text, place, strings, _, start, data = _contexts(part)
             chosen = np.isin(anchor, wanted)
             ids = batch["id"].slice(at, len(part)).to_numpy(zero_copy_only=False)
             sizes = strings[chosen] + LENGTH - 1

@@ -34,7 +34,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def batches(column: pa.Array, most_bytes: int = 1 << 20):
+def batches(column: pa.Array, most_bytes: int = 1 << 18):
     """``(first row, part)`` slices of a column that hold about ``most_bytes``
     of text each (one text at least), which bounds the memory of array work."""
     sizes = pc.binary_length(column.cast(pa.large_binary())).fill_null(0).to_pylist()

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -273,3 +274,13 @@ def test_every_labelled_document_trains(spark):
         if step["slot"] % (toxicity.BUCKETS + 1) == toxicity.BUCKETS:
             seen.append(step["n"])
     assert sum(seen) == clean + toxic
+
+
+def test_anchors_need_little_memory():
+    texts = pa.array([" ".join(f"w{i * j}" for j in range(600)) for i in range(1, 240)])  # made-up words
+    repeated_strings._contexts(texts)
+    tracemalloc.start()
+    repeated_strings._contexts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * texts.nbytes
