@@ -4,8 +4,9 @@ Words and their beginnings are hashed into buckets, each bucket has an embedding
 that starts from its odds of being in a toxic text, filters of several
 widths slide over the words, and the strongest response of each filter in the
 whole text feeds a logistic output. Every labelled document takes part in the
-training, which runs where the texts are: in each pass, each task improves its own
-copy of the network on its share of them, and the copies are averaged. Scoring runs
+training, which runs where the texts are: in each pass, each core improves its own
+copy of the network on its share of them, and the copies are averaged. So what a pass
+sends grows with the cluster and not with the texts. Scoring runs
 in Arrow batches on the executors over whole texts of any length.
 
 Each language has its own decision threshold, fitted by cross-validation on the
@@ -209,7 +210,8 @@ def _count_logits(rows: Iterator[pa.RecordBatch], networks: list[Network], unsee
 
 
 def _improve(rows: Iterator[pa.RecordBatch], networks: list[Network], rate: float) -> Iterator[pa.RecordBatch]:
-    """Train each network on the documents outside its fold. Returns the rows of its parameters that changed."""
+    """Train each network on the documents outside its fold. Returns the rows of its
+    parameters that changed, with ``n`` to count the copies in which they did."""
     own = deepcopy(networks)
     for words, toxic, fold in _labelled(rows):
         for k, network in enumerate(own):
@@ -218,19 +220,20 @@ def _improve(rows: Iterator[pa.RecordBatch], networks: list[Network], rate: floa
     for k, network in enumerate(own):
         now = network.parameters()
         at = np.flatnonzero((now != networks[k].parameters()).any(axis=1))
-        yield pa.record_batch({"slot": at + k * len(now)} | {f"d{i}": now[at, i] for i in range(DIMENSIONS)})
+        yield pa.record_batch({"slot": at + k * len(now), "n": np.ones(len(at), np.int64)}
+                              | {f"d{i}": now[at, i] for i in range(DIMENSIONS)})
 
 
 def _fit(gather: Callable[..., pa.Table], epochs: int, folds: int, seed: int) -> Network:
     """Train on all rows that ``gather`` reaches: it runs a step over them and adds
-    up, or averages, what the step returns for each slot.
+    up what the step returns for each slot.
 
     One network learns from all rows. One more for each fold learns from the
     others, and its scores of that fold decide the thresholds. Networks start from
     the odds of single words, which the first filter reads, and learn the rest by
     gradient descent."""
     def counts(step: Callable, shape: tuple[int, ...], *given) -> np.ndarray:
-        rows, out = gather(step, "sum", "n long", *given), np.zeros(shape, np.int64)
+        rows, out = gather(step, "n long", *given), np.zeros(shape, np.int64)
         out.ravel()[rows["slot"].to_numpy()] = rows["n"].to_numpy()
         return out
 
@@ -248,9 +251,10 @@ def _fit(gather: Callable[..., pa.Table], epochs: int, folds: int, seed: int) ->
     for network in networks:
         network.offset = REACH - float(np.searchsorted(np.cumsum(logits), logits.sum() / 2)) / FINE if logits.any() else 0.0
     for epoch in range(epochs):
-        changed = gather(_improve, "avg", ", ".join(f"d{i} float" for i in range(DIMENSIONS)), networks, 0.05 / (1 + epoch))
-        now = np.concatenate([network.parameters() for network in networks])
-        now[changed["slot"].to_numpy()] = np.stack([changed[f"d{i}"].to_numpy() for i in range(DIMENSIONS)], axis=1)
+        kind = ", ".join(["n long", *(f"d{i} float" for i in range(DIMENSIONS))])
+        changed = gather(_improve, kind, networks, 0.05 / (1 + epoch))
+        now, copies = np.concatenate([network.parameters() for network in networks]), changed["n"].to_numpy()
+        now[changed["slot"].to_numpy()] = np.stack([changed[f"d{i}"].to_numpy() / copies for i in range(DIMENSIONS)], axis=1)
         for network, rows in zip(networks, np.split(now, len(networks))):
             network.set_parameters(rows)
     logits = counts(_count_logits, shape, networks, True)
@@ -281,7 +285,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 2, folds: int = 3, s
     """Fit a network on texts in memory (see ``fit_toxicity`` for tables)."""
     fold = np.random.default_rng(seed).permutation(len(texts)) % folds
     rows = pa.record_batch({"text": texts, "toxic": toxic.astype(np.int32), "fold": fold.astype(np.int32)})
-    return _fit(lambda step, how, kind, *given: pa.Table.from_batches(step(iter([rows]), *given)), epochs, folds, seed)
+    return _fit(lambda step, kind, *given: pa.Table.from_batches(step(iter([rows]), *given)), epochs, folds, seed)
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, eligible: Column, key: str = "doc_id", text: str = "text",
@@ -293,6 +297,11 @@ def training_texts(docs: DataFrame, labels: DataFrame, eligible: Column, key: st
         F.pmod(F.xxhash64(key), F.lit(folds)).cast("int").alias("fold"))
 
 
+def training_shares(rows: DataFrame) -> DataFrame:
+    """``rows`` in one part for each core at most, as each part trains a whole copy of the network."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, eligible: Column | None = None, key: str = "doc_id",
                  label: str = "toxic", epochs: int = 2, folds: int = 3, seed: int = 7) -> Network:
     """Train on every labelled document that meets ``eligible``. Without a
@@ -301,13 +310,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, eligible: Column | None = N
     influence on the scores."""
     spark = docs.sparkSession
     path = new_run_dir(spark, "labelled")
-    training_texts(docs, labels, F.lit(True) if eligible is None else eligible, key=key, label=label, folds=folds).write.parquet(path)
-    rows = spark.read.parquet(path)
+    training_texts(docs, labels, F.lit(True) if eligible is None else eligible, key=key, label=label, folds=folds).write.parquet(
+        path, compression="zstd")
+    rows = training_shares(spark.read.parquet(path))
 
-    def gather(step: Callable, how: str, kind: str, *given) -> pa.Table:
+    def gather(step: Callable, kind: str, *given) -> pa.Table:
         shared = spark.sparkContext.broadcast(given)
         found = rows.mapInArrow(lambda parts: step(parts, *shared.value), f"slot long, {kind}")
-        merged = [F.expr(f"{how}({c})").cast(t).alias(c) for c, t in found.dtypes[1:]]
+        merged = [F.sum(c).cast(t).alias(c) for c, t in found.dtypes[1:]]
         table = found.groupBy("slot").agg(*merged).toArrow()
         shared.destroy()
         return table

@@ -276,6 +276,27 @@ def test_every_labelled_document_trains(spark):
     assert sum(seen) == clean + toxic
 
 
+def test_networks_in_training_are_no_more_than_cores(spark, monkeypatch):
+    """Texts in many files train no more copies of the network than there are cores."""
+    rows = [(i, f"{'blorf' if i % 2 else 'plain'} w{i % 7} text", i % 2) for i in range(600)]  # made-up texts
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(toxicity, "training_texts", lambda *_, **__: docs.selectExpr("text", "toxic", "int(doc_id % 3) fold"))
+    copies, improve = spark.sparkContext.accumulator(0), toxicity._improve
+
+    def counted(parts, networks, rate):
+        copies.add(1)
+        return improve(parts, networks, rate)
+
+    monkeypatch.setattr(toxicity, "_improve", counted)
+    previous = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1g")  # each file is a part of its own
+    try:
+        toxicity.fit_toxicity(docs, docs, epochs=1)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", previous)
+    assert 0 < copies.value <= spark.sparkContext.defaultParallelism
+
+
 def test_anchors_need_little_memory():
     texts = pa.array([" ".join(f"w{i * j}" for j in range(600)) for i in range(1, 240)])  # made-up words
     repeated_strings._contexts(texts)
