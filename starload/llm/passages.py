@@ -9,10 +9,14 @@ in common in one place.
 
 Pieces recur when the same words stand in two places. Neighbouring ones make a
 stretch, which then grows word by word as long as the longer string recurs too.
-Stretches with a few changed words between them are one passage while enough of
-its runs recur. Every step groups by hashes and never compares pairs, so a
-phrase that is common to very many documents hides nothing and costs no more
-than its occurrences.
+So texts are cut into paragraphs where repetition begins and ends, also inside
+long lines, and a phrase that is common to very many documents hides nothing.
+
+Stretches with a few changed words between them may be one edited paragraph.
+Paragraphs are compared by MinHash bands over their runs of words. Those that
+collide are confirmed by their exact Jaccard similarity, and connected components
+make the groups. A paragraph of several stretches that is like none elsewhere only
+has parts from different places, and falls back into its stretches.
 """
 
 from __future__ import annotations
@@ -21,8 +25,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from starload.llm.near_sets import Likeness, link_alike
 from starload.llm.text_arrays import batches, prefix_hashes, running_sums, span_hashes, text_buffer, word_spans
-from starload.session import work_root
+from starload.session import new_run_dir
 
 RUN = 5
 WINDOW = 8
@@ -132,26 +137,14 @@ def _joined(stretches: str, percent: int) -> Column:
     return number(stretches)
 
 
-def _repeated(rows: DataFrame, *by: str) -> DataFrame:
-    """The values of ``by`` that stand in two places or more, and the ``first`` text with them."""
-    ends = [F.min("id").alias("first"), F.max("id").alias("last"), F.min("number").alias("low"), F.max("number").alias("high")]
-    return rows.groupBy(*by).agg(*ends).filter("first != last or low != high").select(*by, "first")
-
-
-def recurring_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """One row per recurring passage: ``key``, byte span ``start`` and ``end``,
-    ``n_words``, ``components`` (digests of its recurring pieces) and ``removable``
-    (false where one of the pieces stands for the first time).
-
-    A passage has at least ``LEAST_WORDS`` words, and at least ``percent`` of its
-    runs of words recur. Keys are integers; rows without a key are left out,
-    and rows with equal keys and texts are one document. Null, empty and unique
-    texts give no rows. Other columns are ignored.
-    """
-    work_root(docs.sparkSession)
-    own = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+def _stretches(own: DataFrame) -> DataFrame:
+    """The longest strings of whole words that recur, by text: words ``[head, tail)``, bytes
+    ``[start, end)``, the digests of their pieces, and whether all of these stood earlier."""
     cut = own.select("id", F.posexplode(pieces("text")).alias("number", "p")).select("id", "number", "p.*")
-    found = (cut.join(_repeated(cut.select("id", "number", "digest"), "digest"), "digest")
+    same = Window.partitionBy("digest")
+    found = (cut.withColumns({"first": F.min("id").over(same), "last": F.max("id").over(same),
+                              "low": F.min("number").over(same), "high": F.max("number").over(same)})
+             .filter("first != last or low != high")
              .select("id", "number", "digest", (F.col("again") | (F.col("id") != F.col("first"))).alias("earlier")))
 
     by_text = Window.partitionBy("id").orderBy("number")
@@ -170,21 +163,64 @@ def recurring_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .agg(F.collect_set(F.when(at_edge, side).otherwise(-side - 1).cast("int")).alias("wanted")))
     longer = (own.join(wanted, "id").select("id", F.explode(_longer("text", "wanted")).alias("g")).select("id", "g.*")
               .withColumns({"number": F.col("side"), "ahead": F.when(F.col("side") < 0, -F.col("side") - 1).otherwise(F.col("side")) % 2}))
-    grown = (longer.filter("side >= 0").join(_repeated(longer, "digest", "ahead").drop("first"), ["digest", "ahead"]).groupBy("id", "side")
+    # Copies grow to the same strings, so counting these first sends far fewer rows than there are.
+    repeated = (longer.groupBy("digest", "ahead").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                                      F.min("number").alias("low"), F.max("number").alias("high"))
+                .filter("first != last or low != high").select("digest", "ahead"))
+    grown = (longer.filter("side >= 0").join(repeated, ["digest", "ahead"]).groupBy("id", "side")
              .agg(F.min("word").alias("head"), F.max("word").alias("tail"), F.min("at").alias("start"), F.max("at").alias("end"))
              .checkpoint())
     before = grown.select("id", F.col("side").alias("before"), "head", "start")
     after = grown.select("id", F.col("side").alias("after"), "tail", "end")
-    whole = (stretches.withColumns({"before": 2 * F.col("low"), "after": 2 * F.col("high") + 1})
-             .join(before, ["id", "before"]).join(after, ["id", "after"])
-             .select("id", F.struct("head", "tail", "start", "end", "components", "removable").alias("s")))
+    return (stretches.withColumns({"before": 2 * F.col("low"), "after": 2 * F.col("high") + 1})
+            .join(before, ["id", "before"]).join(after, ["id", "after"])
+            .select("id", "head", "tail", "start", "end", "components", "removable"))
 
-    listed = whole.groupBy("id").agg(F.array_sort(F.collect_list("s")).alias("s"))
+
+def _paragraphs(stretches: DataFrame, percent: int) -> DataFrame:
+    """Stretches joined over changed words, with the ``parts`` that were joined."""
+    listed = stretches.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
+        "head", "tail", "start", "end", "components", "removable"))).alias("s"))
     spans = F.transform("s", lambda s: F.struct(s["head"].alias("head"), s["tail"].alias("tail")))
     numbered = (listed.withColumn("spans", spans).withColumn("passage", _joined("spans", percent))
                 .select("id", F.explode(F.arrays_zip("s", "passage")).alias("z")).select("id", "z.passage", "z.s.*"))
+    part = F.struct("start", "end", (F.col("tail") - F.col("head")).alias("n_words"), "components", "removable")
     return (numbered.groupBy("id", "passage").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max("tail") - F.min("head")).alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("components")))).alias("components"),
-        F.bool_and("removable").alias("removable"))
-        .filter(F.col("n_words") >= LEAST_WORDS).drop("passage").withColumnRenamed("id", key))
+        F.array_sort(F.collect_list(part)).alias("parts"))
+        .filter(F.col("n_words") >= LEAST_WORDS).drop("passage"))
+
+
+def recurring_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """One row per recurring passage: ``key``, byte span ``start`` and ``end``,
+    ``n_words``, ``components`` (digests of its recurring pieces), ``removable``
+    (false where one of the pieces stands for the first time), and ``group_id`` and
+    ``group_start``, the key and place of the first passage in its group of alike ones
+    (its own if it is only like parts of others).
+
+    A passage has at least ``LEAST_WORDS`` words. Either all of it recurs word by word, or
+    it shares ``percent`` of its runs of words with another passage. Keys are integers; rows
+    without a key are left out, and rows with equal keys and texts are one document. Null,
+    empty and unique texts give no rows. Other columns are ignored.
+    """
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "passages")
+    own = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    words = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start")).cast("string")
+    (own.join(_paragraphs(_stretches(own), percent), "id").withColumns({"text": words, "number": F.monotonically_increasing_id()})
+     .write.parquet(path, compression="zstd"))
+    cut = spark.read.parquet(path)
+
+    groups = link_alike(cut, Likeness(RUN, percent), key="number").select("number", "component_id")
+    named = cut.drop("text").join(groups, "number")
+    place = F.struct("id", "start")
+    ends = named.groupBy("component_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    whole = F.struct("start", "end", "n_words", F.array_sort(F.array_distinct(F.flatten("parts.components"))).alias("components"),
+                     F.forall("parts", lambda part: part["removable"]).alias("removable"))
+    alike = F.col("first") != F.col("last")
+    return (named.join(ends, "component_id")
+            .select("id", F.when(alike, F.col("first")).alias("first"),
+                    F.explode(F.when(alike, F.array(whole)).otherwise(F.col("parts"))).alias("p"))
+            .select(F.col("id").alias(key), "p.*", F.coalesce("first.id", "id").alias("group_id"),
+                    F.coalesce("first.start", "p.start").alias("group_start"))
+            .filter(F.col("n_words") >= LEAST_WORDS).dropDuplicates([key, "start", "end"]))

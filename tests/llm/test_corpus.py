@@ -212,6 +212,22 @@ def test_passages_with_a_common_phrase(spark):
     assert {r["doc_id"]: r["removable"] for r in found} == {100 + i: i % 2 == 1 for i in range(40)}
 
 
+def test_passages_are_like_another_as_a_whole(spark):
+    """Neighbours from two different documents are two passages; an edited copy is one."""
+    unique = iter(range(10 ** 6))
+
+    def prose(n: int) -> str:
+        return " ".join(f"w{next(unique)}" for _ in range(n))  # made-up words
+
+    a, b, c, d = (prose(30) for _ in range(4))
+    rows = [(0, f"{a} {prose(1)} {b}"), (1, f"{prose(9)} {a} {prose(9)}"), (2, f"{b} {prose(9)}"),
+            (3, f"{c} {prose(1)} {d}"), (4, f"{c} {prose(1)} {d} {prose(9)}")]
+    found = passages.recurring_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    first, second = rows[1][1].index(a), rows[0][1].index(b)
+    assert sorted((r["doc_id"], r["n_words"], r["group_id"], r["group_start"]) for r in found) == [
+        (0, 30, 0, 0), (0, 30, 0, second), (1, 30, 1, first), (2, 30, 2, 0), (3, 61, 3, 0), (4, 61, 3, 0)]
+
+
 def test_toxicity(spark):
     draw = random.Random(1)  # made-up insults stand for toxic words
     words = [f"w{i}" for i in range(300)]
