@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from starload.llm.text_arrays import batches, mix, prefix_hashes, span_hashes, text_buffer, word_spans
 from starload.operators.components import connected_components
-from starload.session import work_root
+from starload.session import early_shuffle_cleanup, work_root
 
 #: Hash functions, of whose minima the first ``BANDED`` make bands and all give low bits.
 MINIMA = 512
@@ -240,17 +240,8 @@ def _links_apart(apart: DataFrame, classes: DataFrame, texts: DataFrame, like: L
             .groupBy("x", "y").applyInArrow(_joining_links(like), "a long, b long").checkpoint())
 
 
-def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group the rows of ``docs`` whose texts are alike, directly or through others.
-
-    Returns ``key``, ``n_shingles`` and ``component_id``, the smallest key of the
-    group, for every row. Keys are integers. Null and empty texts, and texts of
-    white space, have no shingles and stay alone. Rows with the same key are
-    taken for the same document and share a group. Rows without a key stay
-    alone, and their group is null. Other columns are ignored.
-    """
-    work_root(docs.sparkSession)
-    own = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+def _linked_classes(own: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sketches of all texts, the classes of equal sets, and the groups of classes that are alike."""
     drawn = own.select("id", sketches(like)("text").alias("s")).select("id", "s.*").checkpoint()
     classes = (drawn.filter("id is not null and digest is not null").groupBy("digest")
                .agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"),
@@ -276,8 +267,22 @@ def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str =
     groups = connected_components(links)
     apart = (shared.select("bucket", "members", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
-    groups = connected_components(links.unionByName(_links_apart(apart, signed, texts, like)))
+    return drawn, classes, connected_components(links.unionByName(_links_apart(apart, signed, texts, like)))
+
 
+def link_alike(docs: DataFrame, like: Likeness, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group the rows of ``docs`` whose texts are alike, directly or through others.
+
+    Returns ``key``, ``n_shingles`` and ``component_id``, the smallest key of the
+    group, for every row. Keys are integers. Null and empty texts, and texts of
+    white space, have no shingles and stay alone. Rows with the same key are
+    taken for the same document and share a group. Rows without a key stay
+    alone, and their group is null. Other columns are ignored.
+    """
+    work_root(docs.sparkSession)
+    own = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    with early_shuffle_cleanup(docs.sparkSession):
+        drawn, classes, groups = _linked_classes(own, like)
     named = (classes.select("digest", "first").join(groups, F.col("first") == F.col("node"), "left")
              .select("digest", F.coalesce("component", "first").alias("component_id")))
     return (drawn.join(named, "digest", "left")

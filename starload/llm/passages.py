@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starload.llm.near_sets import Likeness, link_alike
 from starload.llm.text_arrays import batches, prefix_hashes, running_sums, span_hashes, text_buffer, word_spans
-from starload.session import new_run_dir
+from starload.session import early_shuffle_cleanup, new_run_dir
 
 RUN = 5
 WINDOW = 8
@@ -168,13 +168,12 @@ def _stretches(own: DataFrame) -> DataFrame:
                                                       F.min("number").alias("low"), F.max("number").alias("high"))
                 .filter("first != last or low != high").select("digest", "ahead"))
     grown = (longer.filter("side >= 0").join(repeated, ["digest", "ahead"]).groupBy("id", "side")
-             .agg(F.min("word").alias("head"), F.max("word").alias("tail"), F.min("at").alias("start"), F.max("at").alias("end"))
-             .checkpoint())
-    before = grown.select("id", F.col("side").alias("before"), "head", "start")
-    after = grown.select("id", F.col("side").alias("after"), "tail", "end")
-    return (stretches.withColumns({"before": 2 * F.col("low"), "after": 2 * F.col("high") + 1})
-            .join(before, ["id", "before"]).join(after, ["id", "after"])
-            .select("id", "head", "tail", "start", "end", "components", "removable"))
+             .agg(F.min("word").alias("head"), F.max("word").alias("tail"), F.min("at").alias("start"), F.max("at").alias("end")))
+    ends = stretches.select("id", "low", F.explode(F.array(2 * F.col("low"), 2 * F.col("high") + 1)).alias("side"))
+    spans = (ends.join(grown, ["id", "side"]).groupBy("id", "low")
+             .agg(F.min("head").alias("head"), F.max("tail").alias("tail"), F.min("start").alias("start"), F.max("end").alias("end"),
+                  F.count("*").alias("sides")).filter("sides = 2"))
+    return stretches.join(spans, ["id", "low"]).select("id", "head", "tail", "start", "end", "components", "removable")
 
 
 def _paragraphs(stretches: DataFrame, percent: int) -> DataFrame:
@@ -207,8 +206,10 @@ def recurring_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     path = new_run_dir(spark, "passages")
     own = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     words = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start")).cast("string")
-    (own.join(_paragraphs(_stretches(own), percent), "id").withColumns({"text": words, "number": F.monotonically_increasing_id()})
-     .write.parquet(path, compression="zstd"))
+    with early_shuffle_cleanup(spark):
+        # Nothing is checkpointed between the two uses of the whole texts, so both read one shuffle of them.
+        (own.join(_paragraphs(_stretches(own), percent), "id").withColumns({"text": words, "number": F.monotonically_increasing_id()})
+         .write.parquet(path, compression="zstd"))
     cut = spark.read.parquet(path)
 
     groups = link_alike(cut, Likeness(RUN, percent), key="number").select("number", "component_id")

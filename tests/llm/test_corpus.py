@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -228,6 +229,23 @@ def test_passages_are_like_another_as_a_whole(spark):
         (0, 30, 0, 0), (0, 30, 0, second), (1, 30, 1, first), (2, 30, 2, 0), (3, 61, 3, 0), (4, 61, 3, 0)]
 
 
+def test_passages_leave_no_shuffle_files(spark, docs):
+    """The steps that find passages remove their shuffle files, which add up to several times the texts."""
+    def files() -> set[str]:
+        found = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {f for f in found if "/shuffle_" in f}
+
+    before = files()
+    setting = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    found = passages.recurring_passages(docs)
+    until = time.time() + 10  # files go in the background
+    while (left := files() - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
+    assert found.count() == len(found.collect()) > 0
+
+
 def test_toxicity(spark):
     draw = random.Random(1)  # made-up insults stand for toxic words
     words = [f"w{i}" for i in range(300)]
